@@ -40,7 +40,7 @@ def latest_score_per_application(spark: SparkSession, data_dir: str) -> DataFram
     The merged table is written as a new snapshot; merging rows already merged
     gives the same table, so reruns leave it unchanged.
     """
-    root = store.table_root(spark, "current_scores")
+    root = store.table_root(spark, "current_scores", store.source_key(data_dir))
     merged = merge_scores(store.read_latest(spark, root), load_model_scores(spark, data_dir))
     path = store.write_snapshot(merged, root)
     return spark.read.parquet(path)

@@ -11,6 +11,7 @@ previous snapshot in force.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -31,6 +32,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def source_key(data_dir: str) -> str:
+    """Short stable name of an input folder, so tables kept per source do not mix."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def table_root(spark: SparkSession, *parts: str) -> str:
     """Folder of a job's table below the shared root."""
     return "/".join([shared_root(spark), APP_FOLDER, *parts])
