@@ -22,8 +22,13 @@ LATE_SECONDS = 24 * 3600
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
-    """One row per (SK_ID_CURR, RUN_ID); copies are exact, so any copy will do."""
-    return scores.dropDuplicates(SCORE_KEY)
+    """One row per (SK_ID_CURR, RUN_ID).
+
+    Rows sharing that key are exact copies, so a whole-row ``distinct`` gives
+    the same rows as de-duplicating on the key, and runs as a hash aggregate
+    (partial before the shuffle) instead of a sort-based one.
+    """
+    return scores.distinct()
 
 
 def scored_rows(scores: DataFrame, application: DataFrame) -> DataFrame:
