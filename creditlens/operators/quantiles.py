@@ -11,16 +11,21 @@ from creditlens.operators.prefix import bucket_count, quantile_bucket, running_t
 
 
 def exact_percentiles(
-    df: DataFrame, value_col: str, probs: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame,
+    value_col: str,
+    probs: Sequence[float],
+    by: Sequence[str] = (),
+    weight_col: str | None = None,
 ) -> DataFrame:
     """For each group and p, the ceil(p * n)-th smallest non-null value (1-based, at least 1).
 
     Returns ``*by, n, p<i>`` columns named ``q_<index>`` in the order of ``probs``.
     Values are first counted per distinct value, so heavy ties cost nothing.
+    With ``weight_col`` each row stands for that many rows (a table already
+    counted per value).
     """
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*by, value_col).agg(
-        F.count(F.lit(1)).alias("__n")
-    )
+    size = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*by, value_col).agg(size.alias("__n"))
     n_buckets = bucket_count(counts.count())
     bucketed = quantile_bucket(counts, by, value_col, n_buckets, bucket_col="__qbucket")
     cum = running_totals(bucketed, by, [value_col], ["__n"], "__qbucket", prefix="cum")
