@@ -37,71 +37,63 @@ def drift_level(psi: F.Column) -> F.Column:
     )
 
 
-def population_stability(
-    df: DataFrame,
-    columns: Sequence[str],
-    group_col: str,
-    base: str,
-    n_bins: int = 10,
-) -> DataFrame:
-    """Stability index of each column in every group against the ``base`` group.
-
-    Edges are the exact 1/n_bins, ..., (n_bins-1)/n_bins percentiles of the
-    column over the base group's non-missing values (the ceil(p * n)-th
-    smallest); a value's bin is the number of edges below it, and missing
-    values (null or NaN) form a bin of their own.  With a and e the group's and
-    the base's share of rows in a bin, the index is the sum of
-    (a - e) * ln(a / e) over the bins filled on both sides.
+def value_counts(df: DataFrame, columns: Sequence[str], group_col: str) -> DataFrame:
+    """Rows per (column, group, value): the columns unpivoted and counted per distinct value.
 
-    Returns ``column, <group_col>, n_base, n_rows, n_bins_compared, psi,
-    drift`` for every column and every group other than the base.
+    Values are cast to double; NaN becomes null, so null stands for missing.
     """
     cols = list(columns)
     if not cols:
         raise ValueError("no columns to compare")
-    if n_bins < 2:
-        raise ValueError("n_bins must be at least 2")
-    group = F.col(group_col)
     values = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols]
-    long = df.select(group.alias("__group"), *values).unpivot(["__group"], cols, "column", "value")
-    counted = long.groupBy("column", "__group", "value").agg(F.count(F.lit(1)).alias("n"))
+    long = df.select(F.col(group_col).alias("group"), *values).unpivot(["group"], cols, "column", "value")
+    return long.groupBy("column", "group", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stability_from_counts(counted: DataFrame, base: str, n_bins: int = 10, n_columns: int | None = None) -> DataFrame:
+    """Stability index per (column, group) from :func:`value_counts` output.
 
+    ``n_columns`` bounds the number of columns; when it is known and small the
+    per-column edge table is broadcast.
+    """
+    if n_bins < 2:
+        raise ValueError("n_bins must be at least 2")
     probs = [i / n_bins for i in range(1, n_bins)]
-    edges = exact_percentiles(counted.where(F.col("__group") == base), "value", probs, ["column"], weight_col="n")
+    edges = exact_percentiles(counted.where(F.col("group") == base), "value", probs, ["column"], weight_col="n")
     edges = edges.drop("n")
-    if len(cols) <= MAX_BROADCAST_COLUMNS:
+    if n_columns is not None and n_columns <= MAX_BROADCAST_COLUMNS:
         edges = F.broadcast(edges)
     value = F.col("value")
     above = [F.coalesce((value > F.col(f"q_{i}")).cast("int"), F.lit(0)) for i in range(len(probs))]
     bin_expr = F.when(value.isNull(), F.lit(MISSING_BIN)).otherwise(reduce(lambda a, b: a + b, above))
     binned = (
         counted.join(edges, "column", "left")
-        .groupBy("column", "__group", bin_expr.alias("bin"))
+        .groupBy("column", "group", bin_expr.alias("bin"))
         .agg(F.sum("n").alias("n"))
     )
-    per_group = Window.partitionBy("column", "__group")
+    per_group = Window.partitionBy("column", "group")
     shares = binned.select(
-        "column", "__group", "bin", F.sum("n").over(per_group).alias("n_rows"),
+        "column", "group", "bin", F.sum("n").over(per_group).alias("n_rows"),
         (F.col("n") / F.sum("n").over(per_group)).alias("share"),
     )
-    base_shares = shares.where(F.col("__group") == base).select(
+    base_shares = shares.where(F.col("group") == base).select(
         "column", "bin", F.col("n_rows").alias("n_base"), F.col("share").alias("e")
     )
-    others = shares.where(F.col("__group") != base)
+    others = shares.where(F.col("group") != base)
     a, e = F.col("share"), F.col("e")
     psi = (
         others.join(base_shares.drop("n_base"), ["column", "bin"], "inner")
-        .groupBy("column", "__group")
+        .groupBy("column", "group")
         .agg(F.count(F.lit(1)).alias("n_bins_compared"), F.sum((a - e) * F.log(a / e)).alias("psi"))
     )
-    sizes = others.select("column", "__group", "n_rows").distinct()
+    sizes = others.select("column", "group", "n_rows").distinct()
     base_sizes = base_shares.select("column", "n_base").distinct()
     result = (
-        sizes.join(psi, ["column", "__group"], "left")
+        sizes.join(psi, ["column", "group"], "left")
         .join(base_sizes, "column", "left")
         .select(
             "column",
-            F.col("__group").alias(group_col),
+            "group",
             F.coalesce(F.col("n_base"), F.lit(0)).cast("long").alias("n_base"),
             F.col("n_rows").cast("long").alias("n_rows"),
             F.coalesce(F.col("n_bins_compared"), F.lit(0)).cast("int").alias("n_bins_compared"),
@@ -109,3 +101,29 @@ def population_stability(
         )
     )
     return result.withColumn("drift", drift_level(F.col("psi")))
+
+
+def population_stability(
+    df: DataFrame,
+    columns: Sequence[str],
+    group_col: str,
+    base: str,
+    n_bins: int = 10,
+) -> DataFrame:
+    """Stability index of each column in every group against the ``base`` group.
+
+    Edges are the exact 1/n_bins, ..., (n_bins-1)/n_bins percentiles of the
+    column over the base group's non-missing values (the ceil(p * n)-th
+    smallest); a value's bin is the number of edges below it, and missing
+    values (null or NaN) form a bin of their own.  With a and e the group's and
+    the base's share of rows in a bin, the index is the sum of
+    (a - e) * ln(a / e) over the bins filled on both sides.
+
+    Returns ``column, <group_col>, n_base, n_rows, n_bins_compared, psi,
+    drift`` for every column and every group other than the base.  The counts
+    are read several times; callers with an expensive input should write
+    :func:`value_counts` to a table and call :func:`stability_from_counts`.
+    """
+    counted = value_counts(df, columns, group_col)
+    result = stability_from_counts(counted, base, n_bins, n_columns=len(list(columns)))
+    return result.withColumnRenamed("group", group_col)
