@@ -114,3 +114,9 @@ def test_feature_drift_by_split(spark, data_dir):
     assert "TARGET" not in features and "SK_ID_CURR" not in features
     assert len(rows) == 2 * len(features)
     assert all(r["psi"] >= 0.0 and r["n_train"] > r["n_rows"] > 0 for r in rows)
+
+
+def test_feature_drift_on_odd_tables(spark, odd_dir):
+    rows = feature_drift_by_split(spark, odd_dir).collect()
+    assert rows and {r["split"] for r in rows} == {"valid", "test"}
+    assert all(r["psi"] >= 0.0 and r["drift"] in ("stable", "moderate", "major") for r in rows)
