@@ -51,7 +51,8 @@ def value_counts(df: DataFrame, columns: Sequence[str], group_col: str) -> DataF
 
 
 def stability_from_counts(counted: DataFrame, base: str, n_bins: int = 10, n_columns: int | None = None) -> DataFrame:
-    """Stability index per (column, group) from :func:`value_counts` output.
+    """Stability index per (column, group) from :func:`value_counts` output, with
+    exact edges.
 
     ``n_columns`` bounds the number of columns; when it is known and small the
     per-column edge table is broadcast.
@@ -71,34 +72,33 @@ def stability_from_counts(counted: DataFrame, base: str, n_bins: int = 10, n_col
         .groupBy("column", "group", bin_expr.alias("bin"))
         .agg(F.sum("n").alias("n"))
     )
+    return stability_from_bins(binned, base)
+
+
+def stability_from_bins(binned: DataFrame, base: str) -> DataFrame:
+    """Stability index per (column, group) from rows per (column, group, bin).
+
+    The input is a table of columns x groups x bins and is read once: windows
+    over that small table attach each bin's base share, so the work upstream of
+    it runs a single time.
+    """
+    is_base = F.col("group") == base
     per_group = Window.partitionBy("column", "group")
     shares = binned.select(
         "column", "group", "bin", F.sum("n").over(per_group).alias("n_rows"),
         (F.col("n") / F.sum("n").over(per_group)).alias("share"),
     )
-    base_shares = shares.where(F.col("group") == base).select(
-        "column", "bin", F.col("n_rows").alias("n_base"), F.col("share").alias("e")
+    with_base = shares.select(
+        "*",
+        F.max(F.when(is_base, F.col("share"))).over(Window.partitionBy("column", "bin")).alias("e"),
+        F.max(F.when(is_base, F.col("n_rows"))).over(Window.partitionBy("column")).alias("n_base"),
     )
-    others = shares.where(F.col("group") != base)
     a, e = F.col("share"), F.col("e")
-    psi = (
-        others.join(base_shares.drop("n_base"), ["column", "bin"], "inner")
-        .groupBy("column", "group")
-        .agg(F.count(F.lit(1)).alias("n_bins_compared"), F.sum((a - e) * F.log(a / e)).alias("psi"))
-    )
-    sizes = others.select("column", "group", "n_rows").distinct()
-    base_sizes = base_shares.select("column", "n_base").distinct()
-    result = (
-        sizes.join(psi, ["column", "group"], "left")
-        .join(base_sizes, "column", "left")
-        .select(
-            "column",
-            "group",
-            F.coalesce(F.col("n_base"), F.lit(0)).cast("long").alias("n_base"),
-            F.col("n_rows").cast("long").alias("n_rows"),
-            F.coalesce(F.col("n_bins_compared"), F.lit(0)).cast("int").alias("n_bins_compared"),
-            F.coalesce(F.col("psi"), F.lit(0.0)).alias("psi"),
-        )
+    result = with_base.where(~is_base).groupBy("column", "group").agg(
+        F.coalesce(F.max("n_base"), F.lit(0)).cast("long").alias("n_base"),
+        F.max("n_rows").cast("long").alias("n_rows"),
+        F.count(e).cast("int").alias("n_bins_compared"),
+        F.coalesce(F.sum(F.when(e.isNotNull(), (a - e) * F.log(a / e))), F.lit(0.0)).alias("psi"),
     )
     return result.withColumn("drift", drift_level(F.col("psi")))
 
@@ -127,3 +127,48 @@ def population_stability(
     counted = value_counts(df, columns, group_col)
     result = stability_from_counts(counted, base, n_bins, n_columns=len(list(columns)))
     return result.withColumnRenamed("group", group_col)
+
+
+def approx_population_stability(
+    df: DataFrame,
+    columns: Sequence[str],
+    group_col: str,
+    base: str,
+    n_bins: int = 10,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """:func:`population_stability` with approximate edges, for very large tables.
+
+    The edges are ``percentile_approx`` of the base group (rank error at most
+    1/accuracy of its rows): one aggregate whose state per task is a small
+    summary per column.  Values are then binned one (column, value) row at a
+    time against their column's edges, attached by a broadcast join on the
+    column, and only (column, group, bin) counts are shuffled: a few rows per
+    task after the map-side combine, whatever the number of distinct values.
+    """
+    cols = list(columns)
+    if not cols:
+        raise ValueError("no columns to compare")
+    if n_bins < 2:
+        raise ValueError("n_bins must be at least 2")
+    probs = [i / n_bins for i in range(1, n_bins)]
+    names = [f"__v{i}" for i in range(len(cols))]
+    values = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(n) for c, n in zip(cols, names)]
+    clean = df.select(F.col(group_col).alias("group"), *values)
+    one_row = clean.where(F.col("group") == base).agg(
+        *[F.percentile_approx(n, probs, accuracy).alias(n) for n in names]
+    )
+    # One row per column: the edge table's size is fixed by the column list.
+    edges = one_row.unpivot([], names, "__name", "edges")
+    long = clean.unpivot(["group"], names, "__name", "value")
+    value, e = F.col("value"), F.col("edges")
+    above = [F.coalesce((value > e.getItem(k)).cast("int"), F.lit(0)) for k in range(len(probs))]
+    bin_expr = F.when(value.isNull(), F.lit(MISSING_BIN)).otherwise(reduce(lambda a, b: a + b, above))
+    label = F.element_at(F.create_map(*[F.lit(x) for pair in zip(names, cols) for x in pair]), F.col("__name"))
+    binned = (
+        long.join(F.broadcast(edges), "__name", "left")
+        .groupBy("__name", "group", bin_expr.alias("bin"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(label.alias("column"), "group", "bin", "n")
+    )
+    return stability_from_bins(binned, base).withColumnRenamed("group", group_col)

@@ -10,28 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators.drift import stability_from_counts, value_counts
+from creditlens.operators.drift import approx_population_stability
 from creditlens.plans.features import KEY, LABEL, build_feature_table
 from creditlens.plans.splits import split_assignment
 from creditlens.sources import store
 from creditlens.sources.tables import load_application, load_bureau
 
 
-def feature_drift(table: DataFrame, assignment: DataFrame, counts_root: str, n_bins: int = 10) -> DataFrame:
+def feature_drift(table: DataFrame, assignment: DataFrame, rows_root: str, n_bins: int = 10) -> DataFrame:
     """Stability index of every feature of ``table`` in valid and test against train.
 
     ``assignment`` holds SK_ID_CURR and split; the key and the label are not
-    features.  The per-value counts are written once as a snapshot below
-    ``counts_root`` and read back, so the feature table is built once although
-    the exact bin edges read the counts several times.
+    features.  Bin edges are approximate training deciles (rank error at most
+    1/10,000 of the training rows), so the job costs one aggregate for the
+    edges and one map-side-combined count of (feature, split, bin); no
+    distinct feature value is ever shuffled.  The feature rows with their
+    split are written once as a snapshot below ``rows_root`` and read by both
+    passes, so the feature table is built once.
     """
     features = [c for c in table.columns if c not in (KEY, LABEL)]
-    rows = table.join(assignment.select(KEY, "split"), KEY, "inner")
-    path = store.write_snapshot(value_counts(rows, features, "split"), counts_root)
-    counted = table.sparkSession.read.parquet(path)
-    drift = stability_from_counts(counted, base="train", n_bins=n_bins, n_columns=len(features))
+    path = store.write_snapshot(table.join(assignment.select(KEY, "split"), KEY, "inner"), rows_root)
+    rows = table.sparkSession.read.parquet(path)
+    drift = approx_population_stability(rows, features, "split", base="train", n_bins=n_bins)
     return drift.select(
-        F.col("column").alias("feature"), F.col("group").alias("split"), F.col("n_base").alias("n_train"),
+        F.col("column").alias("feature"), "split", F.col("n_base").alias("n_train"),
         "n_rows", "n_bins_compared", "psi", "drift",
     )
 
@@ -41,5 +43,5 @@ def feature_drift_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     and test values against its training values, over ten training-decile bins."""
     application = load_application(spark, data_dir)
     table, _ = build_feature_table(application, load_bureau(spark, data_dir))
-    counts_root = store.table_root(spark, "feature_drift", store.source_key(data_dir), "value_counts")
-    return feature_drift(table, split_assignment(application), counts_root)
+    rows_root = store.table_root(spark, "feature_drift", store.source_key(data_dir), "feature_rows")
+    return feature_drift(table, split_assignment(application), rows_root)

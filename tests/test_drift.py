@@ -120,3 +120,20 @@ def test_feature_drift_on_odd_tables(spark, odd_dir):
     rows = feature_drift_by_split(spark, odd_dir).collect()
     assert rows and {r["split"] for r in rows} == {"valid", "test"}
     assert all(r["psi"] >= 0.0 and r["drift"] in ("stable", "moderate", "major") for r in rows)
+
+
+@pytest.mark.parametrize("n_bins", [2, 4, 10])
+def test_approximate_edges_match_brute_force_on_small_input(spark, n_bins):
+    # Far fewer rows than the accuracy: the approximate percentiles are exact here.
+    from creditlens.operators.drift import approx_population_stability
+
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    got = {
+        (r["column"], r["part"]): (r["n_base"], r["n_rows"], r["n_bins_compared"], r["psi"])
+        for r in approx_population_stability(df, COLUMNS, "part", "train", n_bins=n_bins).collect()
+    }
+    want = brute_force(ROWS, COLUMNS, "train", n_bins)
+    assert set(got) == set(want)
+    for key, (nb, nr, nc, psi) in want.items():
+        assert got[key][:3] == (nb, nr, nc), key
+        assert abs(got[key][3] - psi) < 1e-12, key
