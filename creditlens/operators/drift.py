@@ -1,11 +1,18 @@
 """Population stability of many columns across the groups of a table.
 
-The columns are unpivoted into (column, group, value) rows and counted per
-distinct value first, so the heavy work is one partial aggregate whose output
-is bounded by the distinct values per column, not by the rows.  Bin edges are
-exact percentiles of the base group, computed from those counts with bucketed
-running totals (no column is sorted in one task).  Everything after the counts
-is a table of columns x groups x bins.
+Two ways to the bins, one way from the bins to the index:
+
+- exact (:func:`population_stability`): the columns are unpivoted into
+  (column, group, value) rows and counted per distinct value; bin edges are
+  exact percentiles of the base group, found from those counts with bucketed
+  running totals (no column is sorted in one task).  The shuffle is bounded by
+  the distinct values per column.
+- approximate (:func:`approx_population_stability`): edges from
+  ``percentile_approx``, values binned row by row, and only (column, group,
+  bin) counts shuffled, so the cost stays one scan and a tiny shuffle however
+  many distinct values there are.
+
+Everything after the bins is a table of columns x groups x bins.
 """
 
 from __future__ import annotations
