@@ -1,20 +1,32 @@
-"""Feature drift between the train, validation and test parts of the split.
+"""Feature drift between the train, validation and test parts of the split, and
+between delivered application files and the application table.
 
 Run before training: a feature whose validation or test distribution differs
 from its training distribution points at a broken split or at a feature that
 leaks how rows were assigned.  With a sound random split every index is near 0.
+
+Run before a merge: a delivered column whose values differ from the same
+column of the application table points at a broken or shifted feed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.operators.drift import approx_population_stability
+from creditlens.plans.delivery import parsed_application_lines
 from creditlens.plans.features import KEY, LABEL, build_feature_table
 from creditlens.plans.splits import split_assignment
 from creditlens.sources import store
-from creditlens.sources.tables import load_application, load_bureau
+from creditlens.sources.tables import APPLICATION_COLUMNS, load_application, load_application_lines, load_bureau
+
+# Name of the reference group when delivered files are compared with the table.
+APPLICATION_GROUP = "application"
+
+# Delivered files are named applications_YYYY-MM-DD_bNNN.csv; the date is the delivery.
+DELIVERY_DATE_PATTERN = r"_(\d{4}-\d{2}-\d{2})_"
 
 
 def feature_drift(table: DataFrame, assignment: DataFrame, rows_root: str, n_bins: int = 10) -> DataFrame:
@@ -45,3 +57,42 @@ def feature_drift_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = build_feature_table(application, load_bureau(spark, data_dir))
     rows_root = store.table_root(spark, "feature_drift", store.source_key(data_dir), "feature_rows")
     return feature_drift(table, split_assignment(application), rows_root)
+
+
+def numeric_application_columns() -> list[str]:
+    """Application columns with numeric values, without the key and the label."""
+    return [n for n, t in APPLICATION_COLUMNS if not isinstance(t, T.StringType) and n not in (KEY, LABEL)]
+
+
+def delivery_drift(application: DataFrame, lines: DataFrame, rows_root: str, n_bins: int = 10) -> DataFrame:
+    """Stability index of every numeric application column in each delivery date's
+    good CSV rows against the application table.
+
+    Every good line counts, superseded or not: the question is what each
+    delivery sent.  A file name without a date keeps its whole name as the
+    group.  The delivered lines are parsed once and their typed values written
+    as a snapshot below ``rows_root``; the edge pass then reads only the
+    application rows (a pushed-down filter on the group column) and the bin
+    pass reads both, so only (column, date, bin) counts are shuffled.
+    """
+    columns = numeric_application_columns()
+    date = F.regexp_extract(F.col("FILE_NAME"), DELIVERY_DATE_PATTERN, 1)
+    group = F.when(date == "", F.col("FILE_NAME")).otherwise(date).alias("delivery_date")
+    good = parsed_application_lines(lines).where(F.col("reason").isNull())
+    path = store.write_snapshot(good.select(group, *columns), rows_root)
+    delivered = application.sparkSession.read.parquet(path)
+    base = application.select(F.lit(APPLICATION_GROUP).alias("delivery_date"), *columns)
+    drift = approx_population_stability(
+        base.unionByName(delivered), columns, "delivery_date", base=APPLICATION_GROUP, n_bins=n_bins
+    )
+    return drift.select(
+        "column", "delivery_date", F.col("n_base").alias("n_application"),
+        "n_rows", "n_bins_compared", "psi", "drift",
+    )
+
+
+def delivery_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric application column and delivery date: population stability of the
+    delivered rows against the application table, over ten table-decile bins."""
+    rows_root = store.table_root(spark, "delivery_drift", store.source_key(data_dir), "delivered_rows")
+    return delivery_drift(load_application(spark, data_dir), load_application_lines(spark, data_dir), rows_root)

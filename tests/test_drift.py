@@ -1,5 +1,5 @@
 """Population stability against a brute-force computation on small made-up rows,
-and the feature drift job on the smallest tables."""
+and the feature and delivery drift jobs on the smallest tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,14 @@ import math
 import pytest
 
 from creditlens.operators.drift import population_stability
-from creditlens.plans.drift import feature_drift_by_split
+from creditlens.plans.delivery import parsed_application_lines
+from creditlens.plans.drift import (
+    APPLICATION_GROUP,
+    delivery_feature_drift,
+    feature_drift_by_split,
+    numeric_application_columns,
+)
+from creditlens.sources.tables import load_application, load_application_lines
 
 NAN = float("nan")
 INF = float("inf")
@@ -137,3 +144,31 @@ def test_approximate_edges_match_brute_force_on_small_input(spark, n_bins):
     for key, (nb, nr, nc, psi) in want.items():
         assert got[key][:3] == (nb, nr, nc), key
         assert abs(got[key][3] - psi) < 1e-12, key
+
+
+def test_delivery_feature_drift_matches_brute_force(spark, data_dir):
+    # The smallest tables have far fewer rows than the accuracy, so the edges are exact.
+    df = delivery_feature_drift(spark, data_dir)
+    assert df.columns == ["column", "delivery_date", "n_application", "n_rows", "n_bins_compared", "psi", "drift"]
+    got = {
+        (r["column"], r["delivery_date"]): (r["n_application"], r["n_rows"], r["n_bins_compared"], r["psi"])
+        for r in df.collect()
+    }
+    columns = numeric_application_columns()
+    base = [(APPLICATION_GROUP, *r) for r in load_application(spark, data_dir).select(*columns).collect()]
+    good = parsed_application_lines(load_application_lines(spark, data_dir)).where("reason IS NULL")
+    delivered = [
+        (r["FILE_NAME"].split("_")[1], *r[1:])
+        for r in good.select("FILE_NAME", *columns).collect()
+    ]
+    assert delivered
+    want = brute_force(base + delivered, columns, APPLICATION_GROUP, 10)
+    assert set(got) == set(want)
+    for key, (nb, nr, nc, psi) in want.items():
+        assert got[key][:3] == (nb, nr, nc), key
+        assert abs(got[key][3] - psi) < 1e-9, key
+
+
+def test_delivery_feature_drift_on_odd_tables(spark, odd_dir):
+    rows = delivery_feature_drift(spark, odd_dir).collect()
+    assert all(r["psi"] >= 0.0 and r["n_rows"] > 0 and r["drift"] in ("stable", "moderate", "major") for r in rows)
