@@ -12,6 +12,9 @@ Two ways to the bins, one way from the bins to the index:
   bin) counts shuffled, so the cost stays one scan and a tiny shuffle however
   many distinct values there are.
 
+Text columns (:func:`category_population_stability`) take one bin per
+category value, so their shuffle is bounded by the categories per column.
+
 Everything after the bins is a table of columns x groups x bins.
 """
 
@@ -179,3 +182,21 @@ def approx_population_stability(
         .select(label.alias("column"), "group", "bin", "n")
     )
     return stability_from_bins(binned, base).withColumnRenamed("group", group_col)
+
+
+def category_population_stability(df: DataFrame, columns: Sequence[str], group_col: str, base: str) -> DataFrame:
+    """:func:`population_stability` for text columns: each category value is a bin
+    and missing (null) values are a bin of their own.
+
+    Only (column, group, category) counts are shuffled, combined map-side, so
+    the shuffle is bounded by the categories per column and the groups.  A
+    category the base group never shows has no base share and is not
+    compared; ``n_bins_compared`` counts the categories seen on both sides.
+    """
+    cols = list(columns)
+    if not cols:
+        raise ValueError("no columns to compare")
+    text = [F.col(c).cast("string").alias(c) for c in cols]
+    long = df.select(F.col(group_col).alias("group"), *text).unpivot(["group"], cols, "column", "bin")
+    binned = long.groupBy("column", "group", "bin").agg(F.count(F.lit(1)).alias("n"))
+    return stability_from_bins(binned, base).withColumnRenamed("group", group_col)

@@ -7,13 +7,15 @@ import math
 
 import pytest
 
-from creditlens.operators.drift import population_stability
+from creditlens.operators.drift import category_population_stability, population_stability
 from creditlens.plans.delivery import parsed_application_lines
 from creditlens.plans.drift import (
     APPLICATION_GROUP,
+    delivery_category_drift,
     delivery_feature_drift,
     feature_drift_by_split,
     numeric_application_columns,
+    text_application_columns,
 )
 from creditlens.sources.tables import load_application, load_application_lines
 
@@ -172,3 +174,79 @@ def test_delivery_feature_drift_matches_brute_force(spark, data_dir):
 def test_delivery_feature_drift_on_odd_tables(spark, odd_dir):
     rows = delivery_feature_drift(spark, odd_dir).collect()
     assert all(r["psi"] >= 0.0 and r["n_rows"] > 0 and r["drift"] in ("stable", "moderate", "major") for r in rows)
+
+
+def category_brute_force(rows, columns, base):
+    """Stability index per (column, group) of text columns, one bin per value."""
+    groups = sorted({r[0] for r in rows})
+    out = {}
+    for j, name in enumerate(columns, start=1):
+        def shares(g):
+            vals = [r[j] for r in rows if r[0] == g]
+            return {v: vals.count(v) / len(vals) for v in set(vals)}, len(vals)
+
+        e_shares, n_base = shares(base)
+        for g in groups:
+            if g == base:
+                continue
+            a_shares, n_rows = shares(g)
+            both = [k for k in a_shares if k in e_shares]
+            psi = sum((a_shares[k] - e_shares[k]) * math.log(a_shares[k] / e_shares[k]) for k in both)
+            out[(name, g)] = (n_base, n_rows, len(both), psi)
+    return out
+
+
+# Made-up rows: a missing value on both sides, a category only the base has,
+# one only a compared group has, and a column the base never fills.
+CATEGORY_ROWS = [
+    ("base", "a", None),
+    ("base", "a", None),
+    ("base", "b", None),
+    ("base", None, None),
+    ("base", "c", None),
+    ("new", "a", "x"),
+    ("new", None, "x"),
+    ("new", "z", None),
+    ("same", "a", None),
+    ("same", "a", None),
+    ("same", "b", None),
+    ("same", None, None),
+    ("same", "c", None),
+]
+
+
+def test_category_stability_matches_brute_force(spark):
+    df = spark.createDataFrame(CATEGORY_ROWS, "part string, k string, m string")
+    got = {
+        (r["column"], r["part"]): (r["n_base"], r["n_rows"], r["n_bins_compared"], r["psi"])
+        for r in category_population_stability(df, ["k", "m"], "part", "base").collect()
+    }
+    want = category_brute_force(CATEGORY_ROWS, ["k", "m"], "base")
+    assert set(got) == set(want)
+    for key, (nb, nr, nc, psi) in want.items():
+        assert got[key][:3] == (nb, nr, nc), key
+        assert abs(got[key][3] - psi) < 1e-12, key
+    assert got[("k", "same")][3] == 0.0
+
+
+def test_delivery_category_drift_matches_brute_force(spark, data_dir):
+    df = delivery_category_drift(spark, data_dir)
+    assert df.columns == ["column", "delivery_date", "n_application", "n_rows", "n_bins_compared", "psi", "drift"]
+    got = {
+        (r["column"], r["delivery_date"]): (r["n_application"], r["n_rows"], r["n_bins_compared"], r["psi"])
+        for r in df.collect()
+    }
+    columns = text_application_columns()
+    base = [(APPLICATION_GROUP, *r) for r in load_application(spark, data_dir).select(*columns).collect()]
+    good = parsed_application_lines(load_application_lines(spark, data_dir)).where("reason IS NULL")
+    delivered = [(r["FILE_NAME"].split("_")[1], *r[1:]) for r in good.select("FILE_NAME", *columns).collect()]
+    want = category_brute_force(base + delivered, columns, APPLICATION_GROUP)
+    assert set(got) == set(want)
+    for key, (nb, nr, nc, psi) in want.items():
+        assert got[key][:3] == (nb, nr, nc), key
+        assert abs(got[key][3] - psi) < 1e-9, key
+
+
+def test_delivery_category_drift_on_odd_tables(spark, odd_dir):
+    rows = delivery_category_drift(spark, odd_dir).collect()
+    assert all(r["psi"] >= 0.0 and r["n_rows"] > 0 and r["drift"] in ("stable", "moderate", "major") for r in rows)
