@@ -90,12 +90,14 @@ def stability_from_bins(binned: DataFrame, base: str) -> DataFrame:
 
     The input is a table of columns x groups x bins and is read once: windows
     over that small table attach each bin's base share, so the work upstream of
-    it runs a single time.
+    it runs a single time.  ``n_unmatched`` counts the group's rows in bins the
+    base never fills (for text columns: categories the base never shows); they
+    are left out of the index, so a large count is a finding of its own.
     """
     is_base = F.col("group") == base
     per_group = Window.partitionBy("column", "group")
     shares = binned.select(
-        "column", "group", "bin", F.sum("n").over(per_group).alias("n_rows"),
+        "column", "group", "bin", "n", F.sum("n").over(per_group).alias("n_rows"),
         (F.col("n") / F.sum("n").over(per_group)).alias("share"),
     )
     with_base = shares.select(
@@ -108,6 +110,7 @@ def stability_from_bins(binned: DataFrame, base: str) -> DataFrame:
         F.coalesce(F.max("n_base"), F.lit(0)).cast("long").alias("n_base"),
         F.max("n_rows").cast("long").alias("n_rows"),
         F.count(e).cast("int").alias("n_bins_compared"),
+        F.coalesce(F.sum(F.when(e.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_unmatched"),
         F.coalesce(F.sum(F.when(e.isNotNull(), (a - e) * F.log(a / e))), F.lit(0.0)).alias("psi"),
     )
     return result.withColumn("drift", drift_level(F.col("psi")))
@@ -129,8 +132,8 @@ def population_stability(
     the base's share of rows in a bin, the index is the sum of
     (a - e) * ln(a / e) over the bins filled on both sides.
 
-    Returns ``column, <group_col>, n_base, n_rows, n_bins_compared, psi,
-    drift`` for every column and every group other than the base.  The counts
+    Returns ``column, <group_col>, n_base, n_rows, n_bins_compared,
+    n_unmatched, psi, drift`` for every column and every group other than the base.  The counts
     are read several times; callers with an expensive input should write
     :func:`value_counts` to a table and call :func:`stability_from_counts`.
     """

@@ -92,7 +92,7 @@ def delivered_and_base_rows(application: DataFrame, lines: DataFrame, columns: l
 def _delivery_result(drift: DataFrame) -> DataFrame:
     return drift.select(
         "column", "delivery_date", F.col("n_base").alias("n_application"),
-        "n_rows", "n_bins_compared", "psi", "drift",
+        "n_rows", "n_bins_compared", "n_unmatched", "psi", "drift",
     )
 
 

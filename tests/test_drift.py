@@ -151,7 +151,9 @@ def test_approximate_edges_match_brute_force_on_small_input(spark, n_bins):
 def test_delivery_feature_drift_matches_brute_force(spark, data_dir):
     # The smallest tables have far fewer rows than the accuracy, so the edges are exact.
     df = delivery_feature_drift(spark, data_dir)
-    assert df.columns == ["column", "delivery_date", "n_application", "n_rows", "n_bins_compared", "psi", "drift"]
+    assert df.columns == [
+        "column", "delivery_date", "n_application", "n_rows", "n_bins_compared", "n_unmatched", "psi", "drift",
+    ]
     got = {
         (r["column"], r["delivery_date"]): (r["n_application"], r["n_rows"], r["n_bins_compared"], r["psi"])
         for r in df.collect()
@@ -191,8 +193,9 @@ def category_brute_force(rows, columns, base):
                 continue
             a_shares, n_rows = shares(g)
             both = [k for k in a_shares if k in e_shares]
+            unmatched = round(sum(a_shares[k] for k in a_shares if k not in e_shares) * n_rows)
             psi = sum((a_shares[k] - e_shares[k]) * math.log(a_shares[k] / e_shares[k]) for k in both)
-            out[(name, g)] = (n_base, n_rows, len(both), psi)
+            out[(name, g)] = (n_base, n_rows, len(both), unmatched, psi)
     return out
 
 
@@ -218,22 +221,27 @@ CATEGORY_ROWS = [
 def test_category_stability_matches_brute_force(spark):
     df = spark.createDataFrame(CATEGORY_ROWS, "part string, k string, m string")
     got = {
-        (r["column"], r["part"]): (r["n_base"], r["n_rows"], r["n_bins_compared"], r["psi"])
+        (r["column"], r["part"]): (r["n_base"], r["n_rows"], r["n_bins_compared"], r["n_unmatched"], r["psi"])
         for r in category_population_stability(df, ["k", "m"], "part", "base").collect()
     }
     want = category_brute_force(CATEGORY_ROWS, ["k", "m"], "base")
     assert set(got) == set(want)
-    for key, (nb, nr, nc, psi) in want.items():
-        assert got[key][:3] == (nb, nr, nc), key
-        assert abs(got[key][3] - psi) < 1e-12, key
-    assert got[("k", "same")][3] == 0.0
+    for key, (nb, nr, nc, nu, psi) in want.items():
+        assert got[key][:4] == (nb, nr, nc, nu), key
+        assert abs(got[key][4] - psi) < 1e-12, key
+    assert got[("k", "same")][4] == 0.0
+    assert got[("k", "new")][3] == 1 and got[("m", "new")][3] == 2
 
 
 def test_delivery_category_drift_matches_brute_force(spark, data_dir):
     df = delivery_category_drift(spark, data_dir)
-    assert df.columns == ["column", "delivery_date", "n_application", "n_rows", "n_bins_compared", "psi", "drift"]
+    assert df.columns == [
+        "column", "delivery_date", "n_application", "n_rows", "n_bins_compared", "n_unmatched", "psi", "drift",
+    ]
     got = {
-        (r["column"], r["delivery_date"]): (r["n_application"], r["n_rows"], r["n_bins_compared"], r["psi"])
+        (r["column"], r["delivery_date"]): (
+            r["n_application"], r["n_rows"], r["n_bins_compared"], r["n_unmatched"], r["psi"],
+        )
         for r in df.collect()
     }
     columns = text_application_columns()
@@ -242,9 +250,9 @@ def test_delivery_category_drift_matches_brute_force(spark, data_dir):
     delivered = [(r["FILE_NAME"].split("_")[1], *r[1:]) for r in good.select("FILE_NAME", *columns).collect()]
     want = category_brute_force(base + delivered, columns, APPLICATION_GROUP)
     assert set(got) == set(want)
-    for key, (nb, nr, nc, psi) in want.items():
-        assert got[key][:3] == (nb, nr, nc), key
-        assert abs(got[key][3] - psi) < 1e-9, key
+    for key, (nb, nr, nc, nu, psi) in want.items():
+        assert got[key][:4] == (nb, nr, nc, nu), key
+        assert abs(got[key][4] - psi) < 1e-9, key
 
 
 def test_delivery_category_drift_on_odd_tables(spark, odd_dir):
