@@ -16,16 +16,19 @@ from creditlens.sources.tables import load_table
 BACKOFF = 0.4
 # Count that a word gets if no other document has it.
 UNKNOWN_WORD = 0.5
-# Logarithms are rounded to this fraction, which makes their rows compress well.
+# Gains are passed on as small positive integers, which compress well: in steps of
+# 1/64, above the lowest one possible.
 GAIN_STEPS = 64
+LOWEST_GAIN = -64
+SUM_STEPS = 1024
 
 
 def _document_grams(codes: np.ndarray, cells: np.ndarray, total: float) -> tuple[np.ndarray, ...]:
     """Distinct word pairs of a document, their counts in it, and their gains.
 
-    The gain is what a pair adds to the document's score, apart from the
-    logarithm of its own count, if other documents have the pair. The last
-    result is the score without any such pair.
+    The gain is what each occurrence of a pair adds to the document's score,
+    apart from the logarithm of the pair's count, if other documents have the
+    pair. The last result is the score without any such pair.
     """
     words, number, own = np.unique(codes, return_inverse=True, return_counts=True)
     elsewhere = cells[(gram_codes(words, (0,)) & np.uint64(CELLS - 1)).astype(np.int64)] - own
@@ -34,7 +37,7 @@ def _document_grams(codes: np.ndarray, cells: np.ndarray, total: float) -> tuple
     alone = np.log(np.maximum(elsewhere, UNKNOWN_WORD) / rest)[number]
     backed_off = alone[1:] + np.log(BACKOFF)
     grams, first, counts = np.unique(gram_codes(codes, (0, 1)), return_index=True, return_counts=True)
-    gains = -counts * (context[:-1] + backed_off)[first]
+    gains = -(context[:-1] + backed_off)[first]
     return grams, counts, gains, float(alone[:1].sum() + backed_off.sum())
 
 
@@ -58,7 +61,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     are scored together. Other columns are not read. An empty table gives an
     empty result.
     """
-    cells = cell_counts(documents, (0,), distinct=False).astype(np.float64)
+    cells = cell_counts(documents, (0,)).astype(np.float64)
     total = float(cells.sum())
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,43 +69,49 @@ def score_documents(documents: DataFrame) -> DataFrame:
             ids = batch["doc_id"]
             for first, texts in buffers(batch["text"].to_pylist()):
                 codes, bounds = word_codes(texts)
-                found, owners = [], []
+                found = []
                 for i in range(len(texts)):
-                    own = codes[bounds[i] : bounds[i + 1]]
-                    pairs, counts, gains, base = _document_grams(own, cells, total)
-                    # The text's own row carries the base score and no count.
-                    found.append((np.append(pairs, np.uint64(first + i)), np.append(counts, 0),
-                                  np.append(gains, base), np.append(np.zeros(len(pairs), np.int32), len(own))))
-                    owners.append(np.full(len(pairs) + 1, first + i))
-                pairs, counts, gains, words = map(np.concatenate, zip(*found, strict=True))
+                    pairs, counts, gains, base = _document_grams(codes[bounds[i] : bounds[i + 1]], cells, total)
+                    steps = np.round((gains - LOWEST_GAIN) * GAIN_STEPS)
+                    # The text's own row carries the base score and, negative, its number of words.
+                    found.append(
+                        (
+                            np.full(len(pairs) + 1, first + i),
+                            np.append(counts, bounds[i] - bounds[i + 1]),
+                            np.append(pairs, np.uint64(first + i)),
+                            np.append(steps, np.round(base * GAIN_STEPS)),
+                            np.append(np.zeros(len(pairs), bool), bounds[i] == bounds[i + 1]),
+                        )
+                    )
+                owners, counts, pairs, steps, blank = map(np.concatenate, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids.take(pa.array(np.concatenate(owners))),
-                        pa.array(pairs.view(np.int64)),
+                        ids.take(pa.array(owners)),
                         pa.array(counts.astype(np.int32)),
-                        pa.array(np.round(gains * GAIN_STEPS).astype(np.int32)),
-                        pa.array(words.astype(np.int32)),
+                        pa.array(pairs.view(np.int64)),
+                        pa.array(steps.astype(np.int32), mask=blank),
                     ],
-                    ["doc_id", "pair", "own", "gain", "words"],
+                    ["doc_id", "own", "pair", "gain"],
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     exploded = documents.select("doc_id", "text").mapInArrow(
-        grams, f"doc_id {id_type}, pair long, own int, gain int, words int"
+        grams, f"doc_id {id_type}, own int, pair long, gain int"
     )
     elsewhere = F.sum("own").over(Window.partitionBy("pair")) - F.col("own")
     gain = F.col("gain") / GAIN_STEPS
-    added = F.when(F.col("own") == 0, gain).when(
-        F.col("elsewhere") > 0, F.col("own") * F.log("elsewhere") + gain
+    added = F.when(F.col("own") <= 0, gain).when(
+        F.col("elsewhere") > 0, F.col("own") * (F.log("elsewhere") + gain + LOWEST_GAIN)
     )
+    words = F.greatest(-F.col("own"), F.lit(0))
+    # Whole steps add up to the same sum in any order.
+    steps = F.round(added * SUM_STEPS).cast("long")
     sums = (
         exploded.withColumn("elsewhere", elsewhere)
         .groupBy("doc_id")
-        .agg(F.sum(added).alias("score"), F.sum("words").alias("n_words"))
-    )
-    return sums.select(
-        "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("score") / F.col("n_words")).alias("score")
+        .agg(F.sum(steps).alias("steps"), F.sum(words).alias("n_words"))
     )
+    return sums.select("doc_id", "n_words", (F.col("steps") / SUM_STEPS / F.col("n_words")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

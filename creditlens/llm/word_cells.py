@@ -15,12 +15,12 @@ from creditlens.llm.words import buffers, gram_codes, word_codes
 CELLS = 1 << 20
 
 
-def cell_counts(documents: DataFrame, offsets: Sequence[int], distinct: bool) -> np.ndarray:
+def cell_counts(documents: DataFrame, offsets: Sequence[int]) -> np.ndarray:
     """Count the n-grams at `offsets` of all texts by the low bits of their code.
 
-    With `distinct`, an n-gram counts once per text. Each task passes on at most
-    `CELLS` sums and the driver gets one table of `CELLS` counters, whatever the
-    size of the corpus. An n-gram's count is at most that of its cell.
+    Each task passes on at most `CELLS` sums and the driver gets one table of
+    `CELLS` counters, whatever the size of the corpus. An n-gram's count is at
+    most that of its cell.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,15 +30,14 @@ def cell_counts(documents: DataFrame, offsets: Sequence[int], distinct: bool) ->
                 codes, bounds = word_codes(texts)
                 for i in range(len(texts)):
                     grams = gram_codes(codes[bounds[i] : bounds[i + 1]], offsets)
-                    kept = np.unique(grams) if distinct else grams
-                    np.add.at(cells, (kept & np.uint64(CELLS - 1)).astype(np.int64), 1)
+                    np.add.at(cells, (grams & np.uint64(CELLS - 1)).astype(np.int64), 1)
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays(
             [pa.array(used.astype(np.int32)), pa.array(cells[used])], ["cell", "count"]
         )
 
     counted = documents.select("text").mapInArrow(count, "cell int, count long")
-    sums = counted.groupBy("cell").agg(F.sum("count").alias("count")).toPandas()
+    sums = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     table = np.zeros(CELLS, np.int64)
     table[sums["cell"].to_numpy()] = sums["count"].to_numpy()
     return table
