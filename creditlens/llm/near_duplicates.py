@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.components import components
 from creditlens.llm.shared_tables import keep
-from creditlens.llm.word_cells import CELLS, cell_counts
 from creditlens.llm.words import buffers, gram_codes, mix, word_codes
 from creditlens.sources.tables import load_table
 
 SHINGLE_WORDS = 5
 # Two texts are linked if 100 * common >= PERCENT * shingles in either.
 PERCENT = 75
+# Larger sets are matched by the shingles whose code is below this share of all codes.
+# The chance that a linked pair has no common one is under 10^-15 (0.6^72).
+SAMPLED = 0.4
+SMALL_SET = 96
+# Bits of the filter that picks the texts to look at again, a megabyte in all.
+FILTER_BITS = 1 << 23
 # Shingles that one block of a group, and one task, hold at a time.
 BLOCK_SHINGLES = 1_000_000
 
@@ -35,6 +40,10 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
             yield np.unique(gram_codes(words, range(min(SHINGLE_WORDS, len(words)))) if len(words) else words)
 
 
+def _sampled(shingles: np.ndarray) -> np.ndarray:
+    return shingles[: np.searchsorted(shingles, np.uint64(int(SAMPLED * 2**64)))]
+
+
 def _set_code(shingles: np.ndarray) -> int:
     places = np.arange(1, len(shingles) + 1, dtype=np.uint64)
     return int(mix(np.array([np.sum(mix(shingles + places), dtype=np.uint64)]))[0].astype(np.int64))
@@ -47,48 +56,70 @@ def _set_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 batch["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([len(_sampled(s)) for s in sets], pa.int64()),
                 pa.array([_set_code(s) for s in sets], pa.int64()),
             ],
-            ["doc_id", "n_shingles", "set_code"],
+            ["doc_id", "n_shingles", "n_sampled", "set_code"],
         )
 
 
-def rarity(counts: np.ndarray) -> np.ndarray:
-    """Rank of each cell by how far its count stands out; 0 for the usual ones."""
-    usual = float(np.median(counts))
-    return np.ceil(np.log2(1 + np.maximum(counts - usual - 4 * np.sqrt(usual), 0))).astype(np.uint8)
-
+def _matched_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles by which sets are matched: all of small sets, else the sampled ones.
 
-def probe_shingles(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The rarest shingles of a set, so many that a linked set must share one.
-
-    Linked sets share at least PERCENT of the larger one. Of a set of n, leaving
-    out one less than that many shingles leaves at least one shared shingle, and
-    as all sets rank shingles alike it is among the first of both.
+    Sizes of linked sets differ by a third at most, so sets around `SMALL_SET` do
+    both and every linked pair is matched in one way.
     """
-    needed = -(-PERCENT * len(shingles) // 100)
-    order = np.lexsort((shingles, ranks[(shingles & np.uint64(CELLS - 1)).astype(np.int64)]))
-    return shingles[order[: len(shingles) - needed + 1]] if len(shingles) else shingles
-
-
-def _probes(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Rows (shingle, set_code, n_shingles) for the probe shingles of every text."""
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for s in shingle_sets(batch["text"].to_pylist()) if len(s)]
-            probes = [probe_shingles(s, ranks) for s in sets]
-            if probes:
-                sizes = [len(p) for p in probes]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(probes).view(np.int64)),
-                        pa.array(np.repeat(np.array([_set_code(s) for s in sets], np.int64), sizes)),
-                    ],
-                    ["shingle", "set_code"],
-                )
-
-    return documents.select("text").mapInArrow(emit, "shingle long, set_code long")
+    for batch in batches:
+        found = []
+        for shingles in shingle_sets(batch["text"].to_pylist()):
+            if len(shingles):
+                code = _set_code(shingles)
+                if 100 * (SMALL_SET - 1) >= PERCENT * len(shingles):
+                    found.append((code, True, shingles))
+                if len(shingles) >= SMALL_SET:
+                    found.append((code, False, _sampled(shingles)))
+        if found:
+            codes, small, shingles = zip(*found, strict=True)
+            sizes = [len(s) for s in shingles]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(np.array(codes, np.int64), sizes)),
+                    pa.array(np.repeat(np.array(small), sizes)),
+                    pa.array(np.concatenate(shingles).view(np.int64)),
+                ],
+                ["set_code", "small", "shingle"],
+            )
+
+
+def _shared_rare_shingles(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per set, those of its rarest shingles that another set has too.
+
+    Linked sets share at least PERCENT of the larger one, so of the shingles in a
+    set of n, at most n - PERCENT * n / 100 are missing in the other. Ranked by
+    frequency, the rarest common one is thus within that many and one of both
+    sets. Frequent passages rank last and match only texts that consist of them.
+    """
+    same = Window.partitionBy("shingle", "small")
+    matched = documents.select("text").mapInArrow(_matched_shingles, "set_code long, small boolean, shingle long")
+    shared = keep(
+        matched.withColumn("frequency", F.count("*").over(same))
+        .withColumn("first", F.min("set_code").over(same))
+        .withColumn("last", F.max("set_code").over(same))
+        .where("first < last")
+        .select("set_code", "small", "shingle", "frequency")
+        .distinct(),
+        "shared-shingles",
+    )
+    own = Window.partitionBy("set_code", "small")
+    alone = F.when(F.col("small"), F.col("n_shingles")).otherwise(F.col("n_sampled")) - F.count("*").over(own)
+    rank = alone + F.row_number().over(own.orderBy("frequency", "shingle"))
+    enough = F.floor(F.col("n_shingles") * (100 - PERCENT) / 100) + 1
+    return (
+        shared.join(sets.select("set_code", "n_shingles", "n_sampled").distinct(), "set_code")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= enough)
+        .select("set_code", "small", "shingle", "n_shingles")
+    )
 
 
 class Group:
@@ -162,34 +193,50 @@ def _link_queries(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
 
-def _similar_groups(documents: DataFrame, sets: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Sets that share a probe shingle with another, in families cut into blocks.
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `documents` whose doc_id may be in `ids`, without a shuffle of texts.
+
+    A filter of fixed size lets all rows with an id in `ids` pass and, unless these
+    are very many, few others.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).cast("int")
+    wanted = np.zeros(FILTER_BITS, bool)
+    wanted[ids.select(place.alias("place")).distinct().toArrow()["place"].to_numpy()] = True
+    packed = np.packbits(wanted)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holds = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(holds[batch["place"].to_numpy()])).select(["doc_id", "text"])
+
+    rows = documents.select("doc_id", "text", place.alias("place"))
+    return rows.mapInArrow(pick, documents.select("doc_id", "text").schema)
+
+
+def _similar_groups(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets that share a rare shingle with another, in families cut into blocks.
 
     Returns family, block, blocks, set_code, closeness and shingles. Sets that
-    share a probe shingle are in one family. A family of many shingles has
-    several blocks; its closest set, the one with most of its shingles in common
-    with others, stands in each of them.
+    share one of their rarest shingles are in one family. A family of many
+    shingles has several blocks; its closest set, the one with most of its rarest
+    shingles in common with others, stands in each of them.
     """
-    same = Window.partitionBy("shingle")
-    probes = keep(
-        _probes(documents, ranks)
+    same = Window.partitionBy("shingle", "small")
+    hubs = keep(
+        _shared_rare_shingles(documents, sets)
         .withColumn("hub", F.min("set_code").over(same))
         .withColumn("last", F.max("set_code").over(same))
         .where("hub < last")
-        .select("set_code", "hub")
-        .groupBy("set_code", "hub")
+        .groupBy("set_code", "n_shingles", "hub")
         .agg(F.count("*").alias("shared")),
-        "shared-probes",
+        "shared-rare-shingles",
     )
-    families = components(probes.select(F.col("set_code").alias("a"), F.col("hub").alias("b")))
-    known = sets.groupBy("set_code").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
-                                         F.count("*").alias("copies"))
-    shared = probes.groupBy("set_code").agg(F.sum("shared").alias("shared")).join(known, "set_code")
+    families = components(hubs.select(F.col("set_code").alias("a"), F.col("hub").alias("b")))
+    closeness = (F.sum("shared") / F.first("n_shingles")).alias("closeness")
     members = keep(
-        families.withColumnRenamed("node", "set_code")
-        .withColumnRenamed("component", "family")
-        .join(shared, "set_code")
-        .withColumn("closeness", F.col("shared") / F.col("copies") / F.col("n_shingles")),
+        families.select(F.col("node").alias("set_code"), F.col("component").alias("family"))
+        .join(hubs.groupBy("set_code", "n_shingles").agg(closeness), "set_code")
+        .join(sets.groupBy("set_code").agg(F.min("doc_id").alias("first_id")), "set_code"),
         "family-members",
     )
     closest = F.max(F.struct("closeness", "set_code"))["set_code"]
@@ -214,7 +261,7 @@ def _similar_groups(documents: DataFrame, sets: DataFrame, ranks: np.ndarray) ->
             packed = pa.array([s.tobytes() for s in found], pa.binary())
             yield pa.RecordBatch.from_arrays([*member.flatten(), packed], [*names, "shingles"]).filter(right)
 
-    texts = documents.select(F.col("doc_id").alias("first_id"), "text")
+    texts = _texts_of(documents, members.select(F.col("first_id").alias("doc_id"))).withColumnRenamed("doc_id", "first_id")
     return keep(
         placed.join(texts, placed["first_id"].eqNullSafe(texts["first_id"]))
         .select("text", "member")
@@ -243,9 +290,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text")
-    sets = keep(texts.mapInArrow(_set_codes, f"doc_id {id_type}, n_shingles long, set_code long"), "shingle-sets")
-    ranks = rarity(cell_counts(documents, range(SHINGLE_WORDS), distinct=True))
-    groups = _similar_groups(texts, sets, ranks)
+    sets = keep(texts.mapInArrow(_set_codes, f"doc_id {id_type}, n_shingles long, n_sampled long, set_code long"), "shingle-sets")
+    groups = _similar_groups(texts, sets)
 
     blocks = groups.select("family", "block", "blocks", F.octet_length("shingles").alias("bytes")).agg(
         F.sum("bytes"), F.max("blocks")
