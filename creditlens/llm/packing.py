@@ -31,9 +31,7 @@ class Bm25Shard:
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_tokens: float):
         terms, owners, weights, self.queries = [], [], [], []
         for number, ids in enumerate(documents):
-            counts = np.bincount(ids)
-            own = np.flatnonzero(counts)
-            times = counts[own]
+            own, times = np.unique(ids, return_counts=True)
             weight = idf[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean_tokens))
             terms.append(own)
             owners.append(np.full(len(own), number, np.int32))
@@ -112,6 +110,12 @@ def _shards(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tupl
         yield names, held
 
 
+def _topic(ids: np.ndarray) -> int:
+    """The highest id that occurs more than once, or 0."""
+    ordered = np.sort(ids)
+    return int(ordered[1:][ordered[1:] == ordered[:-1]][-1:].sum())
+
+
 def _encoded(documents: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, packed ids with the end id, and a topic to sort by.
 
@@ -124,9 +128,7 @@ def _encoded(documents: DataFrame, tokenizer: str) -> DataFrame:
         end = np.array([END_ID], text_encoder.dtype).tobytes()
         for batch in batches:
             packed = [ids + end for ids in text_encoder.encode(batch["text"].to_pylist())]
-            topics = [
-                int(np.flatnonzero(np.bincount(np.frombuffer(ids, text_encoder.dtype)) > 1)[-1:].sum()) for ids in packed
-            ]
+            topics = [_topic(np.frombuffer(ids, text_encoder.dtype)) for ids in packed]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(packed, pa.binary()), pa.array(topics, pa.int32())], ["doc_id", "ids", "topic"]
             )
@@ -144,7 +146,7 @@ def _document_frequencies(encoded: DataFrame, tokenizer: str) -> tuple[np.ndarra
         for batch in batches:
             for packed in batch["ids"]:
                 ids = np.frombuffer(packed.as_buffer(), text_encoder.dtype)
-                totals[:-2] += np.bincount(ids, minlength=len(totals) - 2) > 0
+                totals[np.unique(ids)] += 1
                 totals[-2:] += (1, len(ids))
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["id", "count"])

@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CACHED_WORDS = 1_000_000
+# Texts that are split into words at a time.
+SLICE_TEXTS = 1000
 
 # Where byte-level BPE vocabularies of this kind split a text before merging.
 _SPLIT = regex.compile(
@@ -39,21 +41,28 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, self.dtype).tobytes() for one in encoded]
+    def _pack_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word, encoded in one call."""
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, self.dtype).tobytes()
+        ends = np.searchsorted(np.array(encoded.word_ids), np.arange(len(words)), side="right")
+        ends = (ends * self.dtype.itemsize).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as packed little-endian integers of `dtype`."""
-        split = [_SPLIT.findall(text or "") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._pack(new), strict=True))
-        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        packed = []
+        for first in range(0, len(texts), SLICE_TEXTS):
+            split = [_SPLIT.findall(text or "") for text in texts[first : first + SLICE_TEXTS]]
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            new = list(set().union(*split) - self.known.keys())
+            if new:
+                self.known.update(zip(new, self._pack_words(new), strict=True))
+            packed += [b"".join(map(self.known.__getitem__, words)) for words in split]
         for i, text in enumerate(texts):
             if text and any(mark in text for mark in self.special):
-                packed[i] = self._pack([text])[0]
+                packed[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         return packed
 
 
