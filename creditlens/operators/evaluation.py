@@ -146,11 +146,13 @@ def ks_statistic(df: DataFrame, label_col: str, score_col: str, by: Sequence[str
     pts = roc_points(df, label_col, score_col, by)
     gap = F.col("tp") / F.col("__P") - F.col("fp") / F.col("__N")
     valid = (F.col("__P") > 0) & (F.col("__N") > 0)
-    scored = pts.withColumn("__gap", F.when(valid, gap))
+    # Whole numbers compare exactly, so equal gaps are ties and the greatest threshold wins.
+    tp, fp, pos, neg = (F.col(c).cast("decimal(19,0)") for c in ("tp", "fp", "__P", "__N"))
+    scored = pts.withColumn("__gap", F.when(valid, gap)).withColumn("__exact", F.when(valid, tp * neg - fp * pos))
     agg = scored.groupBy(*by).agg(
         F.first("__P").alias("n_pos"),
         F.first("__N").alias("n_neg"),
-        F.max(F.struct(F.col("__gap"), F.col("threshold"))).alias("__best"),
+        F.max(F.struct("__exact", "threshold", "__gap")).alias("__best"),
     )
     best_gap = F.col("__best.__gap")
     ks = F.when(F.col("n_pos") > 0, F.when(F.col("n_neg") > 0, F.greatest(best_gap, F.lit(0.0))))

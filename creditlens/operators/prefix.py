@@ -121,12 +121,15 @@ def quantile_bucket(
     )
 
 
-def hash_bucket(hash_col: Column, n_buckets: int) -> Column:
-    """Ordered bucket of a 64-bit hash: its top bits, read as unsigned."""
+def hash_order(hash_col: Column) -> Column:
+    """The top 63 bits of a hash, never negative: the order in which rows are ranked."""
+    return F.shiftrightunsigned(hash_col, 1)
+
+
+def hash_bucket(order: Column, n_buckets: int) -> Column:
+    """Ordered bucket of a value of :func:`hash_order`: its top bits."""
     bits = max(0, math.ceil(math.log2(max(1, n_buckets))))
-    if bits == 0:
-        return F.lit(0)
-    return F.shiftrightunsigned(hash_col, 64 - bits).cast("int")
+    return F.shiftrightunsigned(order, 63 - bits).cast("int") if bits else F.lit(0)
 
 
 def exact_rank(
@@ -140,19 +143,19 @@ def exact_rank(
     """1-based rank of each row within ``partition_cols`` by (hash bucket, hash, ties).
 
     ``hash_col`` is a 64-bit hash of the row key; its top bits give buckets of
-    equal expected size, so no group is ranked in a single task.
+    equal expected size, so no group is ranked in a single task.  The rank is the
+    same for any number of buckets.
     """
-    bucketed = df.withColumn("__bucket", hash_bucket(F.col(hash_col), n_buckets)).withColumn(
-        "__one", F.lit(1)
-    )
+    ordered = df.withColumn("__order", hash_order(F.col(hash_col)))
+    bucketed = ordered.withColumn("__bucket", hash_bucket(F.col("__order"), n_buckets)).withColumn("__one", F.lit(1))
     ranked = running_totals(
         bucketed,
         partition_cols,
-        ["__bucket", hash_col, *tie_cols],
+        ["__bucket", "__order", *tie_cols],
         ["__one"],
         "__bucket",
         prefix="__cum",
     )
     return ranked.withColumn(rank_col, F.col("__cum__one").cast("long")).drop(
-        "__bucket", "__one", "__cum__one"
+        "__bucket", "__order", "__one", "__cum__one"
     )

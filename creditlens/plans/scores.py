@@ -289,10 +289,11 @@ p AS (SELECT RUN_ID, SPLIT, SCORE AS th,
         sum(neg) OVER (PARTITION BY RUN_ID, SPLIT ORDER BY SCORE DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
         sum(pos) OVER (PARTITION BY RUN_ID, SPLIT ORDER BY SCORE DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp
       FROM c),
-g AS (SELECT p.RUN_ID, p.SPLIT, th, CASE WHEN P > 0 AND N > 0 THEN tp / P - fp / N END AS gap, P, N
+g AS (SELECT p.RUN_ID, p.SPLIT, th, CASE WHEN P > 0 AND N > 0 THEN tp / P - fp / N END AS gap,
+        CASE WHEN P > 0 AND N > 0 THEN tp * N - fp * P END AS exact_gap, P, N
       FROM p JOIN t USING (RUN_ID, SPLIT)),
-m AS (SELECT RUN_ID, SPLIT, max(gap) AS mg, arg_max(th, gap) AS unused, max(P) AS P, max(N) AS N FROM g GROUP BY ALL),
-b AS (SELECT g.RUN_ID, g.SPLIT, max(th) AS bt FROM g JOIN m USING (RUN_ID, SPLIT) WHERE g.gap = m.mg GROUP BY ALL)
+m AS (SELECT RUN_ID, SPLIT, max(gap) AS mg, max(exact_gap) AS me, max(P) AS P, max(N) AS N FROM g GROUP BY ALL),
+b AS (SELECT g.RUN_ID, g.SPLIT, max(th) AS bt FROM g JOIN m USING (RUN_ID, SPLIT) WHERE g.exact_gap = m.me GROUP BY ALL)
 SELECT m.RUN_ID, m.SPLIT, CAST(P AS BIGINT) AS n_pos, CAST(N AS BIGINT) AS n_neg,
   CASE WHEN P > 0 AND N > 0 THEN greatest(mg, 0.0) END AS ks,
   CASE WHEN P > 0 AND N > 0 AND mg > 0 THEN bt END AS ks_threshold
@@ -362,9 +363,8 @@ N_SCORE_BINS = 10
 
 
 def score_bin(score) -> F.Column:
-    """Bin b of [b/10, (b+1)/10) with scores compared as decimals; 1.0 joins bin 9."""
-    as_decimal = score.cast("decimal(20,9)")
-    return F.least(F.floor(as_decimal * 10), F.lit(N_SCORE_BINS - 1)).cast("int")
+    """Bin b of [b/10, (b+1)/10), the number of inner edges reached; 1.0 joins bin 9."""
+    return sum((score >= b / N_SCORE_BINS).cast("int") for b in range(1, N_SCORE_BINS))
 
 
 def _valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +398,7 @@ def score_histogram_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 _VALID_SQL = """
 WITH s AS (SELECT DISTINCT SK_ID_CURR, RUN_ID, SPLIT, SCORE FROM model_scores
            WHERE SCORE IS NOT NULL AND NOT isnan(SCORE) AND SCORE >= 0 AND SCORE <= 1),
-b AS (SELECT *, CAST(least(floor(CAST(SCORE AS DECIMAL(20, 9)) * 10), 9) AS INTEGER) AS bin FROM s),
+b AS (SELECT *, CAST(len(list_filter(range(1, 10), lambda b: SCORE >= b / 10)) AS INTEGER) AS bin FROM s),
 runs AS (SELECT RUN_ID, count(*) AS run_rows FROM b GROUP BY RUN_ID),
 grid AS (SELECT RUN_ID, run_rows, CAST(g.bin AS INTEGER) AS bin FROM runs, range(10) g(bin)),
 h AS (SELECT grid.RUN_ID, grid.bin, run_rows, count(b.SCORE) AS n FROM grid
@@ -461,7 +461,7 @@ def score_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORE_CALIBRATION_TABLE_SQL = SCORED_ROWS_SQL + """
-, b AS (SELECT *, CAST(least(floor(CAST(SCORE AS DECIMAL(20, 9)) * 10), 9) AS INTEGER) AS bin FROM r
+, b AS (SELECT *, CAST(len(list_filter(range(1, 10), lambda b: SCORE >= b / 10)) AS INTEGER) AS bin FROM r
         WHERE NOT isnan(SCORE) AND SCORE >= 0 AND SCORE <= 1)
 SELECT RUN_ID, bin, count(*) AS n, avg(SCORE) AS mean_score, avg(TARGET) AS default_rate,
        avg(SCORE) - avg(TARGET) AS gap FROM b GROUP BY RUN_ID, bin

@@ -60,6 +60,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def input_key(spark: SparkSession, *paths: str) -> str:
+    """Short name of the present content of some inputs: their files' names, sizes and times."""
+    found = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:16]
+
+
 def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot of the table at ``root``; return its path."""
     name = f"snapshot={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

@@ -71,3 +71,34 @@ def test_holdout_size_is_exact(spark):
     df = spark.createDataFrame([(i,) for i in range(101)], "k bigint")
     out = sampling.holdout_split(df, "k", seed=42)
     assert out.where("inner_split = 'holdout'").count() == 16  # ceil(0.15 * 101)
+
+
+def test_split_does_not_depend_on_the_number_of_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from creditlens.operators.prefix import exact_rank
+
+    rows = spark.range(3000).withColumn("h", F.xxhash64("id")).withColumn("label", F.col("id") % 2)
+    ranks = [
+        {r["id"]: r["rank"] for r in exact_rank(rows, ["label"], "h", ["id"], n).collect()} for n in (1, 2, 64)
+    ]
+    assert ranks[0] == ranks[1] == ranks[2]
+
+
+def test_ks_threshold_is_the_greatest_of_equal_gaps(spark):
+    from creditlens.operators.evaluation import ks_statistic
+
+    # tpr - fpr is 1/3 - 0 at 0.9, 2/3 - 0 at 0.35, and 1 - 1/3 at 0.2.
+    rows = [(1, 0.9), (1, 0.35), (0, 0.3), (1, 0.2), (0, 0.1), (0, 0.05)]
+    found = ks_statistic(spark.createDataFrame(rows, "label int, score double"), "label", "score").first()
+    assert (round(found["ks"], 9), found["ks_threshold"]) == (round(2 / 3, 9), 0.35)
+
+
+def test_score_bins_compare_with_the_edges(spark):
+    from pyspark.sql import functions as F
+
+    from creditlens.plans.scores import score_bin
+
+    wanted = {0.0: 0, 0.29999999999: 2, 0.3: 3, 0.7: 7, 0.95: 9, 1.0: 9}
+    rows = spark.createDataFrame([(s,) for s in wanted], "s double").select("s", score_bin(F.col("s")).alias("bin"))
+    assert {r["s"]: r["bin"] for r in rows.collect()} == wanted
