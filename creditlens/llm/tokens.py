@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,16 @@ _SPLIT = regex.compile(
 def default_tokenizer() -> str:
     """Path of the tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+# The same for texts of ASCII characters only, which is faster.
+_SPLIT_ASCII = re.compile(
+    r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
+)
+
+
+def split_words(text: str | None) -> list[str]:
+    """The parts of a text that are encoded each by itself."""
+    text = text or ""
+    return (_SPLIT_ASCII if text.isascii() else _SPLIT).findall(text)
 
 
 class TextEncoder:
@@ -39,21 +50,26 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Bytes of text that each id stands for.
+        self.lengths = np.zeros(1 + max(self.tokenizer.get_vocab().values()), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.lengths[number] = len(token)
         self.known: dict[str, bytes] = {}
 
     def _pack_words(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word, encoded in one call."""
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, self.dtype).tobytes()
-        ends = np.searchsorted(np.array(encoded.word_ids), np.arange(len(words)), side="right")
-        ends = (ends * self.dtype.itemsize).tolist()
-        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        encoded = self.tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded[0].ids, self.dtype)
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        ends = (np.searchsorted(np.cumsum(self.lengths[ids]), word_ends) + 1) * self.dtype.itemsize
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as packed little-endian integers of `dtype`."""
         packed = []
         for first in range(0, len(texts), SLICE_TEXTS):
-            split = [_SPLIT.findall(text or "") for text in texts[first : first + SLICE_TEXTS]]
+            split = [split_words(text) for text in texts[first : first + SLICE_TEXTS]]
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
             new = list(set().union(*split) - self.known.keys())
