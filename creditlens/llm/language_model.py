@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.word_cells import CELLS, cell_counts
-from creditlens.llm.words import buffers, gram_codes, word_codes
+from creditlens.llm.words import buffers, gram_codes, slices, word_codes
 from creditlens.sources.tables import load_table
 
 BACKOFF = 0.4
@@ -65,7 +65,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     total = float(cells.sum())
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch["doc_id"]
             for first, texts in buffers(batch["text"].to_pylist()):
                 codes, bounds = word_codes(texts)

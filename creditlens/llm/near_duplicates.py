@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.components import components
 from creditlens.llm.shared_tables import keep
-from creditlens.llm.words import buffers, gram_codes, mix, word_codes
+from creditlens.llm.words import buffers, gram_codes, mix, slices, word_codes
 from creditlens.sources.tables import load_table
 
 SHINGLE_WORDS = 5
@@ -50,7 +50,7 @@ def _set_code(shingles: np.ndarray) -> int:
 
 
 def _set_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = list(shingle_sets(batch["text"].to_pylist()))
         yield pa.RecordBatch.from_arrays(
             [
@@ -69,7 +69,7 @@ def _matched_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     Sizes of linked sets differ by a third at most, so sets around `SMALL_SET` do
     both and every linked pair is matched in one way.
     """
-    for batch in batches:
+    for batch in slices(batches):
         found = []
         for shingles in shingle_sets(batch["text"].to_pylist()):
             if len(shingles):
@@ -252,7 +252,7 @@ def _similar_groups(documents: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = list(shingle_sets(batch["text"].to_pylist()))
             member = batch["member"]
             # Another text may have the same doc_id.

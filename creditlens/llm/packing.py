@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.shared_tables import keep
 from creditlens.llm.tokens import default_tokenizer, encoder
+from creditlens.llm.words import slices
 from creditlens.sources.tables import load_table
 
 SEQUENCE_TOKENS = 2048
@@ -126,7 +127,7 @@ def _encoded(documents: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_encoder = encoder(tokenizer)
         end = np.array([END_ID], text_encoder.dtype).tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             packed = [ids + end for ids in text_encoder.encode(batch["text"].to_pylist())]
             topics = [_topic(np.frombuffer(ids, text_encoder.dtype)) for ids in packed]
             yield pa.RecordBatch.from_arrays(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.shared_tables import keep, new_folder
 from creditlens.llm.tokens import default_tokenizer, encoder
+from creditlens.llm.words import slices
 from creditlens.sources.tables import load_table
 
 SEQUENCE_TOKENS = 2048
@@ -74,7 +75,7 @@ def write_token_files(
             pa.ipc.new_stream(sink, writer_schema(encode.dtype, length)) as writer,
         ):
             waiting, first = np.empty(0, encode.dtype), 0
-            for batch in batches:
+            for batch in slices(batches):
                 packed = encode.encode(batch["text"].to_pylist())
                 sizes = np.array([len(p) // encode.dtype.itemsize + 1 for p in packed], np.int64)
                 waiting = np.concatenate([waiting, np.frombuffer(b"".join(p + end for p in packed), encode.dtype)])

@@ -11,9 +11,7 @@ import regex
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 1_000_000
-# Texts that are split into words at a time.
-SLICE_TEXTS = 1000
+CACHED_WORDS = 400_000
 
 # Where byte-level BPE vocabularies of this kind split a text before merging.
 _SPLIT = regex.compile(
@@ -67,15 +65,13 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as packed little-endian integers of `dtype`."""
-        packed = []
-        for first in range(0, len(texts), SLICE_TEXTS):
-            split = [split_words(text) for text in texts[first : first + SLICE_TEXTS]]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = list(set().union(*split) - self.known.keys())
-            if new:
-                self.known.update(zip(new, self._pack_words(new), strict=True))
-            packed += [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = [split_words(text) for text in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = list(set().union(*split) - self.known.keys())
+        if new:
+            self.known.update(zip(new, self._pack_words(new), strict=True))
+        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for i, text in enumerate(texts):
             if text and any(mark in text for mark in self.special):
                 packed[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.words import PUNCTUATION, buffers, gram_codes, word_codes
+from creditlens.llm.words import PUNCTUATION, buffers, gram_codes, slices, word_codes
 from creditlens.sources.tables import load_table
 
 FEATURES = 1 << 20
@@ -59,7 +59,7 @@ class Ftrl:
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     examples = []
-    for batch in batches:
+    for batch in slices(batches):
         examples += zip(text_features(batch["text"].to_pylist()), batch["toxic"].to_pylist(), strict=True)
     model = Ftrl()
     order = np.random.default_rng(5)
@@ -98,7 +98,7 @@ def with_toxicity(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(FEATURES + 1)
         table[used] = values
-        for batch in batches:
+        for batch in slices(batches):
             totals = [table[found].sum() + table[-1] for found in text_features(batch["text"].to_pylist())]
             scores = 1 / (1 + np.exp(-np.clip(np.array(totals, np.float64), -30, 30)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])

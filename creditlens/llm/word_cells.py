@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.words import buffers, gram_codes, word_codes
+from creditlens.llm.words import buffers, gram_codes, slices, word_codes
 
 # One counter per cell; the table is small enough to send to every task.
 CELLS = 1 << 20
@@ -25,7 +25,7 @@ def cell_counts(documents: DataFrame, offsets: Sequence[int]) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for _, texts in buffers(batch["text"].to_pylist()):
                 codes, bounds = word_codes(texts)
                 for i in range(len(texts)):

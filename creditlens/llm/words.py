@@ -12,8 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 BUFFER_BYTES = 1 << 21
+# Rows of a batch that are taken out of Arrow at a time.
+SLICE_ROWS = 1000
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -42,6 +45,13 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(31))
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `SLICE_ROWS`, which bounds a task's Python memory."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)
+
+
 def buffers(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     """Encoded texts in runs of about `BUFFER_BYTES`, each with its first position."""
     first, held, size = 0, [], 0
