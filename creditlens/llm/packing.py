@@ -19,8 +19,8 @@ from creditlens.sources.tables import load_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 # An index shard holds at most so many documents, and about so many tokens.
-SHARD_DOCUMENTS = 2048
-SHARD_TOKENS = 4_000_000
+SHARD_DOCUMENTS = 1024
+SHARD_TOKENS = 2_000_000
 # Terms of a seed document that are looked up.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
@@ -184,7 +184,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 32, length)
-        for names, held in _shards(batches, encoder(tokenizer).dtype):
+        # Texts are encoded by now, so the words that this worker remembers make room.
+        encoder(tokenizer).known.clear()
+        for names, held in _shards(slices(batches), encoder(tokenizer).dtype):
             pieces = np.array(list(packer.pack(held, Bm25Shard(held, idf, mean_tokens))), np.int64)
             rows, starts, lengths, sequences, offsets = pieces.T
             sums = [

@@ -11,7 +11,7 @@ import regex
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 # Where byte-level BPE vocabularies of this kind split a text before merging.
 _SPLIT = regex.compile(

@@ -50,6 +50,7 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(first, SLICE_ROWS)
+        pa.default_memory_pool().release_unused()
 
 
 def buffers(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
