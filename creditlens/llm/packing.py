@@ -181,12 +181,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_
     frequencies, n_documents, n_tokens = _document_frequencies(encoded, tokenizer)
     idf = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5))
     mean_tokens = n_tokens / max(1, n_documents)
+    dtype = encoder(tokenizer).dtype
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 32, length)
-        # Texts are encoded by now, so the words that this worker remembers make room.
-        encoder(tokenizer).known.clear()
-        for names, held in _shards(slices(batches), encoder(tokenizer).dtype):
+        # Texts are encoded by now, so the encoder that this worker holds makes room.
+        encoder.cache_clear()
+        for names, held in _shards(slices(batches), dtype):
             pieces = np.array(list(packer.pack(held, Bm25Shard(held, idf, mean_tokens))), np.int64)
             rows, starts, lengths, sequences, offsets = pieces.T
             sums = [
