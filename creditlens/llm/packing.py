@@ -24,6 +24,8 @@ SHARD_TOKENS = 2_000_000
 # Terms of a seed document that are looked up.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
+# Words that a worker remembers; fewer than elsewhere leave room for the index.
+CACHED_WORDS = 250_000
 
 
 class Bm25Shard:
@@ -125,7 +127,7 @@ def _encoded(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_encoder = encoder(tokenizer)
+        text_encoder = encoder(tokenizer, CACHED_WORDS)
         end = np.array([END_ID], text_encoder.dtype).tobytes()
         for batch in slices(batches):
             packed = [ids + end for ids in text_encoder.encode(batch["text"].to_pylist())]
@@ -142,7 +144,7 @@ def _document_frequencies(encoded: DataFrame, tokenizer: str) -> tuple[np.ndarra
     """In how many texts each token id occurs; number of texts and of tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_encoder = encoder(tokenizer)
+        text_encoder = encoder(tokenizer, CACHED_WORDS)
         totals = np.zeros(text_encoder.tokenizer.get_vocab_size() + 2, np.int64)
         for batch in batches:
             for packed in batch["ids"]:
@@ -152,7 +154,7 @@ def _document_frequencies(encoded: DataFrame, tokenizer: str) -> tuple[np.ndarra
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["id", "count"])
 
-    size = encoder(tokenizer).tokenizer.get_vocab_size()
+    size = encoder(tokenizer, CACHED_WORDS).tokenizer.get_vocab_size()
     sums = encoded.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     rows = sums.toPandas()
     totals = np.zeros(size + 2, np.int64)
@@ -181,7 +183,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_
     frequencies, n_documents, n_tokens = _document_frequencies(encoded, tokenizer)
     idf = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5))
     mean_tokens = n_tokens / max(1, n_documents)
-    dtype = encoder(tokenizer).dtype
+    dtype = encoder(tokenizer, CACHED_WORDS).dtype
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 32, length)

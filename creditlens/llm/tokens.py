@@ -11,7 +11,7 @@ import regex
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 1_000_000
 
 # Where byte-level BPE vocabularies of this kind split a text before merging.
 _SPLIT = regex.compile(
@@ -39,11 +39,12 @@ class TextEncoder:
 
     Merges never cross the word boundaries of the split pattern, so the ids of a
     text are those of its words in order. A text that holds a special token's
-    string is encoded in one piece. At most `CACHED_WORDS` words and those of
+    string is encoded in one piece. At most `cached_words` words and those of
     one batch are remembered.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+        self.cached_words = cached_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -66,7 +67,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as packed little-endian integers of `dtype`."""
         split = [split_words(text) for text in texts]
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.cached_words:
             self.known.clear()
         new = list(set().union(*split) - self.known.keys())
         if new:
@@ -79,6 +80,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, cached_words: int = CACHED_WORDS) -> TextEncoder:
     """The encoder of this Python worker for the tokenizer file at `path`."""
-    return TextEncoder(path)
+    return TextEncoder(path, cached_words)
