@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlens.llm.components import components
 from creditlens.llm.shared_tables import keep
-from creditlens.llm.words import buffers, gram_codes, mix, slices, word_codes
+from creditlens.llm.words import buffers, distinct, gram_codes, mix, slices, word_codes
 from creditlens.sources.tables import load_table
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         codes, bounds = word_codes(encoded)
         for i in range(len(encoded)):
             words = codes[bounds[i] : bounds[i + 1]]
-            yield np.unique(gram_codes(words, range(min(SHINGLE_WORDS, len(words)))) if len(words) else words)
+            yield distinct(gram_codes(words, range(min(SHINGLE_WORDS, len(words)))) if len(words) else words)
 
 
 def _sampled(shingles: np.ndarray) -> np.ndarray:

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.words import PUNCTUATION, buffers, gram_codes, slices, word_codes
+from creditlens.llm.shared_tables import keep
+from creditlens.llm.words import PUNCTUATION, buffers, distinct, gram_codes, slices, word_codes
 from creditlens.sources.tables import load_table
 
 FEATURES = 1 << 20
@@ -33,7 +34,7 @@ def text_features(texts: list[str | None]) -> Iterator[np.ndarray]:
         for i in range(len(encoded)):
             own = slice(bounds[i], bounds[i + 1])
             grams = np.concatenate([stems[own], *(gram_codes(codes[own], pattern) for pattern in PATTERNS)])
-            yield np.unique(grams & np.uint64(FEATURES - 1)).astype(np.int64)
+            yield distinct((grams & np.uint64(FEATURES - 1)).astype(np.int32))
 
 
 class Ftrl:
@@ -58,14 +59,20 @@ class Ftrl:
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    examples = []
+    # All features lie in one array, whose memory goes back to the system after the fit.
+    parts, sizes, labels = [np.empty(0, np.int32)], [0], []
     for batch in slices(batches):
-        examples += zip(text_features(batch["text"].to_pylist()), batch["toxic"].to_pylist(), strict=True)
+        found = list(text_features(batch["text"].to_pylist()))
+        parts.append(np.concatenate(found))
+        sizes += map(len, found)
+        labels += batch["toxic"].to_pylist()
+    features, bounds = np.concatenate(parts), np.cumsum(sizes)
+    del parts
     model = Ftrl()
     order = np.random.default_rng(5)
     for _ in range(PASSES):
-        for i in order.permutation(len(examples)):
-            model.learn(*examples[i])
+        for i in order.permutation(len(labels)):
+            model.learn(features[bounds[i] : bounds[i + 1]], labels[i])
     weights = model.weights(slice(None))
     used = np.flatnonzero(weights)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], ["feature", "weight"])
@@ -140,5 +147,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `documents` whose text is not predicted to be toxic."""
-    rejected = score_toxicity(documents, labels).where("predicted = 1").select(F.col("doc_id").alias("__toxic_id"))
+    scored = keep(score_toxicity(documents, labels), "toxicity")
+    rejected = scored.where("predicted = 1").select(F.col("doc_id").alias("__toxic_id"))
     return documents.join(rejected.distinct(), documents["doc_id"].eqNullSafe(F.col("__toxic_id")), "left_anti")

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-BUFFER_BYTES = 1 << 21
+BUFFER_BYTES = 1 << 19
 # Rows of a batch that are taken out of Arrow at a time.
 SLICE_ROWS = 1000
 
@@ -45,6 +45,12 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(31))
 
 
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The codes in order, each once."""
+    codes = np.sort(codes)
+    return codes[np.append(True, codes[1:] != codes[:-1])] if len(codes) else codes
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `SLICE_ROWS`, which bounds a task's Python memory."""
     for batch in batches:
