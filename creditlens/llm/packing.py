@@ -28,13 +28,20 @@ K1, B = 1.2, 0.75
 CACHED_WORDS = 250_000
 
 
+def _term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct ids of a document and how often each occurs."""
+    ordered = np.sort(ids.astype(np.uint32))  # wider integers sort faster
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
 class Bm25Shard:
     """Inverted index of token ids over a few documents, with the idf of the whole corpus."""
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_tokens: float):
         terms, owners, weights, self.queries = [], [], [], []
         for number, ids in enumerate(documents):
-            own, times = np.unique(ids, return_counts=True)
+            own, times = _term_counts(ids)
             weight = idf[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean_tokens))
             terms.append(own)
             owners.append(np.full(len(own), number, np.int32))
@@ -115,8 +122,8 @@ def _shards(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tupl
 
 def _topic(ids: np.ndarray) -> int:
     """The highest id that occurs more than once, or 0."""
-    ordered = np.sort(ids)
-    return int(ordered[1:][ordered[1:] == ordered[:-1]][-1:].sum())
+    own, times = _term_counts(ids)
+    return int(own[times > 1][-1:].sum())
 
 
 def _encoded(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -149,7 +156,7 @@ def _document_frequencies(encoded: DataFrame, tokenizer: str) -> tuple[np.ndarra
         for batch in batches:
             for packed in batch["ids"]:
                 ids = np.frombuffer(packed.as_buffer(), text_encoder.dtype)
-                totals[np.unique(ids)] += 1
+                totals[_term_counts(ids)[0]] += 1
                 totals[-2:] += (1, len(ids))
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["id", "count"])
