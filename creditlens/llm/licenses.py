@@ -11,25 +11,43 @@ from creditlens.sources.tables import load_table
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases that are always reported, by the word they end in.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
-# A rule looks at the words around one of these.
-KEYWORDS = ("license", "licence", "licensed", "licenses", "licensing", "copyright", "spdx", "warranty", "domain")
-WORDS_BEFORE, WORDS_AFTER = 8, 14
+# Words that speak of licensing.
+NOTICE_WORDS = ("license", "licence", "licensed", "licenses", "licensing", "copyright", "spdx", "warranty", "domain")
+# Short names that also mean other things; they count only near one of `NOTICE_WORDS`.
+AMBIGUOUS = ("bsd", "epl", "mpl")
+# Whatever a rule finds has one of these words in it.
+ANCHORS = (
+    *NOTICE_WORDS,
+    *AMBIGUOUS,
+    *("agpl", "lgpl", "gpl", "gfdl", "cddl", "eupl", "cecill", "cc0", "unlicense", "unlicence"),
+    *("attribution", "commons", "permission", "redistribution"),
+)
+# The longest find, a copyright line of one-letter words, has 34 words.
+WORDS_AROUND = 34
 
-# Label, keyword, name as a pattern over lower-case words, versions.
+# Label, keyword (a word that every such name has), name as a pattern over lower-case words, versions.
 FAMILIES = (
-    ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e|agpl", ("1.0", "2.0", "3.0")),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e|lgpl", ("2.0", "2.1", "3.0")),
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e", ("1.0", "2.0", "3.0")),
+    ("agpl", "agpl", r"agpl", ("1.0", "2.0", "3.0")),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e", ("2.0", "2.1", "3.0")),
+    ("lgpl", "lgpl", r"lgpl", ("2.0", "2.1", "3.0")),
     ("lgpl", "library", r"(?:gnu )?library general public licen[sc]e", ("2.0", "2.1")),
-    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e|gfdl", ("1.1", "1.2", "1.3")),
-    ("gpl", "general", r"(?:gnu )?general public licen[sc]e|gnu gpl|gpl", ("1.0", "2.0", "3.0")),
+    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e", ("1.1", "1.2", "1.3")),
+    ("gfdl", "gfdl", r"gfdl", ("1.1", "1.2", "1.3")),
+    ("gpl", "general", r"(?:gnu )?general public licen[sc]e", ("1.0", "2.0", "3.0")),
+    ("gpl", "gpl", r"(?:gnu )?gpl", ("1.0", "2.0", "3.0")),
     ("apache", "apache", r"apache (?:software )?licen[sc]e", ("1.0", "1.1", "2.0")),
-    ("mpl", "mozilla", r"mozilla public licen[sc]e|mpl", ("1.0", "1.1", "2.0")),
-    ("epl", "eclipse", r"eclipse public licen[sc]e|epl", ("1.0", "2.0")),
+    ("mpl", "mozilla", r"mozilla public licen[sc]e", ("1.0", "1.1", "2.0")),
+    ("mpl", "mpl", r"mpl", ("1.0", "1.1", "2.0")),
+    ("epl", "eclipse", r"eclipse public licen[sc]e", ("1.0", "2.0")),
+    ("epl", "epl", r"epl", ("1.0", "2.0")),
     ("edl", "eclipse", r"eclipse distribution licen[sc]e", ("1.0",)),
-    ("cddl", "common", r"common development and distribution licen[sc]e|cddl", ("1.0", "1.1")),
+    ("cddl", "common", r"common development and distribution licen[sc]e", ("1.0", "1.1")),
+    ("cddl", "cddl", r"cddl", ("1.0", "1.1")),
     ("cpl", "common", r"common public licen[sc]e", ("1.0",)),
     ("cpal", "common", r"common public attribution licen[sc]e", ("1.0",)),
-    ("eupl", "european", r"european union public licen[sc]e|eupl", ("1.0", "1.1", "1.2")),
+    ("eupl", "european", r"european union public licen[sc]e", ("1.0", "1.1", "1.2")),
+    ("eupl", "eupl", r"eupl", ("1.0", "1.1", "1.2")),
     ("osl", "open", r"open software licen[sc]e", ("1.0", "1.1", "2.0", "2.1", "3.0")),
     ("afl", "academic", r"academic free licen[sc]e", ("1.1", "1.2", "2.0", "2.1", "3.0")),
     ("artistic", "artistic", r"artistic licen[sc]e", ("1.0", "2.0")),
@@ -54,7 +72,8 @@ FAMILIES = (
     ("cc-by-nd", "noderivatives", r"(?:creative commons )?attribution noderivatives", ("2.0", "2.5", "3.0", "4.0")),
     ("cc-by-sa", "sharealike", r"(?:creative commons )?attribution sharealike", ("2.0", "2.5", "3.0", "4.0")),
     ("cc-by", "commons", r"creative commons attribution", ("2.0", "2.5", "3.0", "4.0")),
-    ("cc0", "commons", r"creative commons zero|cc0", ("1.0",)),
+    ("cc0", "commons", r"creative commons zero", ("1.0",)),
+    ("cc0", "cc0", r"cc0", ("1.0",)),
     ("bsd", "bsd", r"(?:new |revised |simplified |modified )?bsd(?: [0234] clause)?(?: licen[sc]e)?", ("2 clause", "3 clause", "4 clause")),
     ("mit", "mit", r"mit licen[sc]e", ()),
     ("isc", "isc", r"isc licen[sc]e", ()),
@@ -66,7 +85,8 @@ FAMILIES = (
     ("postgresql", "postgresql", r"postgresql licen[sc]e", ()),
     ("vim", "vim", r"vim licen[sc]e", ()),
     ("ruby", "ruby", r"ruby licen[sc]e", ()),
-    ("unlicense", "unlicense", r"unlicen[sc]e", ()),
+    ("unlicense", "unlicense", r"unlicense", ()),
+    ("unlicense", "unlicence", r"unlicence", ()),
     ("wtfpl", "want", r"do what the fuck you want to public licen[sc]e", ()),
 )
 
@@ -85,8 +105,8 @@ SENTENCES = (
 def rules() -> list[tuple[str, str, str, int]]:
     """The rules in order: label, keyword, pattern over words, priority.
 
-    Every family gives a rule for its name, and for each version one for a
-    machine-readable tag, one for `or later` and one for the version alone.
+    Every name gives a rule, and for each version one for `or later` and one for
+    the version alone. Machine-readable tags have rules of their own.
     """
     made = []
     for label, keyword, name, versions in FAMILIES:
@@ -103,7 +123,7 @@ def rules() -> list[tuple[str, str, str, int]]:
         made.append((label, keyword, rf" (?:{name})(?= )", 60))
         made.append((label, "spdx", rf" spdx license identifier {label.replace('-', ' ')}(?= )", 70))
     made += [(label, keyword, rf" {sentence}(?= )", 50) for label, keyword, sentence in SENTENCES]
-    return made
+    return list(dict.fromkeys(made))
 
 
 def _rule_table() -> Column:
@@ -121,25 +141,48 @@ def _rule_table() -> Column:
 
 
 def _matches(window: Column) -> Column:
-    """What the rules find in a few words, without what another find contains.
+    """What the rules find at the anchor of a window: label, priority, start and length.
 
-    A find gives way to one that spans it and has a higher priority, or the same
-    priority and more text.
+    `window` has the words around an anchor as `text`, and `anchor`, the place of
+    the space before it, from 1.
     """
-    tried = F.filter(_rule_table(), lambda rule: F.contains(window, rule["keyword"]))
-    found = F.transform(
-        tried,
-        lambda rule: F.struct(
-            rule["label"].alias("label"),
-            rule["priority"].alias("priority"),
-            F.regexp_instr(window, rule["pattern"]).alias("start"),
-            F.length(F.regexp_substr(window, rule["pattern"])).alias("length"),
-        ),
+    text = window["text"]
+    near_notice = text.rlike(f" (?:{'|'.join(NOTICE_WORDS)}) ")
+    tried = F.filter(
+        _rule_table(),
+        lambda rule: F.contains(text, F.concat(F.lit(" "), rule["keyword"], F.lit(" ")))
+        & (~rule["keyword"].isin(*AMBIGUOUS) | near_notice)
+        & F.regexp_like(text, rule["pattern"]),
+    )
+
+    def finds(rule: Column) -> Column:
+        hits = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
+        gaps = F.split(text, rule["pattern"], -1)
+
+        def find(hit: Column, at: Column) -> Column:
+            before = F.concat(F.slice(gaps, 1, at + 1), F.slice(hits, 1, at))
+            return F.struct(
+                rule["label"].alias("label"),
+                rule["priority"].alias("priority"),
+                (F.length(F.array_join(before, "")) + 1).alias("start"),
+                F.length(hit).alias("length"),
+            )
+
+        return F.transform(hits, find)
+
+    return F.filter(
+        F.flatten(F.transform(tried, finds)),
+        lambda find: (find["start"] <= window["anchor"]) & (find["start"] + find["length"] > window["anchor"]),
     )
-    return F.filter(found, lambda find: find["start"] > 0)
 
 
 def _unsuppressed(found: Column) -> Column:
+    """The finds without those that another one contains.
+
+    A find gives way to one that spans it and has a higher priority, or the same
+    priority and more text.
+    """
+
     def end(find: Column) -> Column:
         return find["start"] + find["length"]
 
@@ -174,8 +217,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """Licenses that each text names or quotes.
 
     `documents` has doc_id and text. Upper-case A-Z count as lower case. Only
-    texts with one of `KEYWORDS` are looked at closely: for each such word the
-    rules whose own keyword stands near it are tried on the words around it.
+    texts with one of `ANCHORS` are looked at closely: for each such word the
+    rules whose own keyword stands near it are tried on the words around it, and
+    what they find there counts if the word is part of it.
 
     Returns doc_id, n_words, n_base (places of `PHRASES`), first_word and
     last_word (numbers, from 0, of the first and last of those places),
@@ -187,7 +231,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     spaced = F.regexp_replace(
         F.concat(F.lit(" "), F.lower(F.coalesce("text", F.lit(""))), F.lit(" ")), BETWEEN_WORDS, " "
     )
-    relevant = F.col("spaced").rlike(f" (?:{'|'.join(KEYWORDS)}) ")
+    relevant = F.col("spaced").rlike(f" (?:{'|'.join(ANCHORS)}) ")
     texts = documents.select("doc_id", spaced.alias("spaced")).select(
         "doc_id",
         (F.length("spaced") - F.length(F.replace("spaced", F.lit(" "))) - 1).cast("long").alias("n_words"),
@@ -197,23 +241,23 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     words = F.col("words")
     places = [_phrase_places(words, phrase, label) for phrase, label in PHRASES]
     anchors = F.filter(
-        F.transform(words, lambda word, at: F.when(word.isin(*KEYWORDS), at)), lambda at: at.isNotNull()
-    )
-    windows = F.transform(
-        anchors,
-        lambda at: F.concat(
-            F.lit(" "),
-            F.array_join(
-                F.slice(words, F.greatest(at - WORDS_BEFORE, F.lit(0)) + 1, WORDS_BEFORE + WORDS_AFTER), " "
-            ),
-            F.lit(" "),
-        ),
+        F.transform(words, lambda word, at: F.when(word.isin(*ANCHORS), at)), lambda at: at.isNotNull()
     )
+
+    def window(at: Column) -> Column:
+        first = F.greatest(at - WORDS_AROUND, F.lit(0))
+        before = F.array_join(F.slice(words, first + 1, at - first), " ")
+        after = F.array_join(F.slice(words, at + 1, WORDS_AROUND + 1), " ")
+        return F.struct(
+            F.concat(F.lit(" "), F.when(at > first, F.concat(before, F.lit(" "))).otherwise(""), after, F.lit(" ")).alias("text"),
+            F.when(at > first, F.length(before) + 2).otherwise(1).alias("anchor"),
+        )
+
     found = texts.select(
         "doc_id",
         "n_words",
         F.concat(*places).alias("places"),
-        F.transform(F.array_distinct(windows), _matches).alias("found"),
+        F.transform(F.array_distinct(F.transform(anchors, window)), _matches).alias("found"),
     ).withColumn("finds", F.flatten(F.transform("found", _unsuppressed)))
 
     base = F.array_distinct(F.transform("places", lambda place: place["label"]))

@@ -70,6 +70,24 @@ def test_license_places(make_documents, odd_texts):
     assert found[24]["labels"] == "" and found[24]["score"] == 0
 
 
+def test_license_notices_by_short_name_and_inside_texts(make_documents):
+    """The notices are made up for the test, after usual wording."""
+    lead = "some words that stand before the notice and fill the text a little more than that " * 2
+    cases = {
+        "Licensed under GPL v3": "gpl-3.0",
+        "Released under the AGPL 3.0": "agpl-3.0",
+        "This file is licensed under MPL 2.0.": "mpl-2.0",
+        "The EPL season has begun": "",
+        "Copyright (c) 2020 Jane Doe Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Copyright (c) 2020 Jane Doe Permission to use, copy, modify, and/or distribute this software for any purpose": "isc",
+        "Copyright (c) 2020 Jane Doe. All rights reserved. Redistribution and use in source and binary forms, "
+        "with or without modification": "bsd,proprietary",
+        "Creative Commons Attribution-NonCommercial 4.0 or else Creative Commons Attribution 4.0": "cc-by-4.0,cc-by-nc-4.0",
+    }
+    found = _by_id(scan_licenses(make_documents(dict(enumerate(lead + text + " and so on" for text in cases)))))
+    assert {text: found[i]["labels"] for i, text in enumerate(cases)} == cases
+
+
 def test_license_rules_are_valid_patterns():
     made = rules()
     assert len(made) > 200
