@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A paragraph is cut at sentence ends and after so many characters.
 PIECE = r"[^.!?\n]{1,48}(?:[.!?\n]{1,8} ?)?|[.!?\n]{1,48}"
 SECTION_PIECES = 16
-CODE_CHARS = 8
-ROOT_CHARS = 32
+# Leaves are shown by so many characters of their codes.
+SHOWN_CHARS = 8
 
 
 def piece_codes(text: Column) -> Column:
@@ -19,7 +19,7 @@ def piece_codes(text: Column) -> Column:
     texts. Null and empty texts have no pieces.
     """
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
-    return F.transform(pieces, lambda piece: F.right(F.lpad(F.hex(F.xxhash64(piece)), 16, "0"), F.lit(CODE_CHARS)))
+    return F.transform(pieces, F.md5)
 
 
 def section_codes(codes: Column) -> Column:
@@ -32,13 +32,14 @@ def section_codes(codes: Column) -> Column:
 
 
 def fingerprint(codes: Column) -> Column:
-    """Root of the tree, then the codes of its leaves, as one string.
+    """Root of the tree, then the first characters of its leaves' codes, as one string.
 
-    Equal texts have equal roots. The sections between root and leaves follow
-    from the leaves (`section_codes`), so the string leaves them out.
+    Texts are equal if their roots are: those are built from whole codes. The
+    short codes only show where texts differ.
     """
     root = F.md5(F.array_join(section_codes(codes), ""))
-    return F.concat(root, F.lit(":"), F.array_join(codes, ""))
+    shown = F.transform(codes, lambda code: F.left(code, F.lit(SHOWN_CHARS)))
+    return F.concat(root, F.lit(":"), F.array_join(shown, ""))
 
 
 def likeness(codes: Column, other: Column) -> Column:

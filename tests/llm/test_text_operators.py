@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from creditlens.llm.fingerprints import compare_versions
+from creditlens.llm.fingerprints import compare_versions, fingerprint, piece_codes
 from creditlens.llm.language_model import score_documents
 from creditlens.llm.licenses import PHRASES, rules, scan_licenses
 from creditlens.llm.mixing import mix_sources, repeat_by_mix
@@ -108,6 +108,12 @@ def test_fingerprints(make_documents, odd_texts):
     assert rows[0]["near_edited"] == 1
 
 
+def test_fingerprints_tell_many_short_texts_apart(spark):
+    texts = spark.range(300_000).select(F.concat(F.lit("text "), "id").alias("text"))
+    prints = texts.select(fingerprint(piece_codes(F.col("text"))).alias("fingerprint"))
+    assert prints.distinct().count() == 300_000
+
+
 def test_scores_leave_the_document_itself_out(make_documents):
     texts = {1: "a b c", 2: "a b d", 3: "x", 4: "", 5: None}
     words = {i: (text or "").split() for i, text in texts.items()}
