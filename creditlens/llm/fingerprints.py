@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A paragraph is cut at sentence ends and after so many characters.
-PIECE = r"[^.!?\n]{1,48}(?:[.!?\n]{1,8} ?)?|[.!?\n]{1,48}"
-SECTION_PIECES = 16
+# Leaves are parts of paragraphs. They end with a sentence, or after a word that ends
+# in s or 7, as many do; only text without either is cut by length.
+# So leaves behind an edit stay as they were.
+PIECE = (
+    r"[^.!?\n\u3002\uFF01\uFF1F]{0,160}?(?:[.!?\n\u3002\uFF01\uFF1F]{1,8} ?|[s7] )"
+    r"|[^.!?\n\u3002\uFF01\uFF1F]{1,160}"
+)
+# A leaf whose code starts so ends a section; one in 16 does.
+SECTION_END = "0"
 # Leaves are shown by so many characters of their codes.
 SHOWN_CHARS = 8
 
@@ -23,12 +29,12 @@ def piece_codes(text: Column) -> Column:
 
 
 def section_codes(codes: Column) -> Column:
-    """Code of every section, a run of `SECTION_PIECES` pieces."""
-    last = F.greatest(F.size(codes) - 1, F.lit(0))
-    return F.transform(
-        F.sequence(F.lit(0), last, F.lit(SECTION_PIECES)),
-        lambda start: F.md5(F.array_join(F.slice(codes, start + 1, SECTION_PIECES), "")),
+    """Code of every section, a run of leaves up to one that starts with `SECTION_END`."""
+    marked = F.transform(
+        codes, lambda code: F.when(code.startswith(SECTION_END), F.concat(code, F.lit("\n"))).otherwise(code)
     )
+    sections = F.split(F.array_join(marked, ""), "\n")
+    return F.transform(F.filter(sections, lambda section: section != ""), F.md5)
 
 
 def fingerprint(codes: Column) -> Column:
@@ -53,10 +59,20 @@ def likeness(codes: Column, other: Column) -> Column:
     return F.when(larger == 0, F.lit(1.0)).otherwise(common / larger)
 
 
-def changed_sections(codes: Column, other: Column) -> Column:
-    """Numbers, from 0, of the sections whose branches of two trees differ."""
-    pairs = F.arrays_zip(section_codes(codes).alias("a"), section_codes(other).alias("b"))
-    marked = F.transform(pairs, lambda pair, at: F.when(~pair["a"].eqNullSafe(pair["b"]), at))
+def changed_sections(sections: Column, other: Column) -> Column:
+    """Numbers, from 0, of the sections that the other text lacks, wherever they stand.
+
+    Both are columns of section codes. Of a section that the text has more often
+    than the other one, the last places count.
+    """
+
+    def times(code: Column, among: Column) -> Column:
+        return F.size(F.filter(among, lambda one: one == code))
+
+    marked = F.transform(
+        sections,
+        lambda code, at: F.when(times(code, F.slice(sections, 1, at)) >= times(code, other), at),
+    )
     return F.filter(marked, lambda at: at.isNotNull())
 
 
@@ -65,8 +81,9 @@ def compare_versions(versions: DataFrame) -> DataFrame:
 
     `versions` has doc_id, text, edited_text and next_text, the text of another
     document. Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next and changed_sections, one row per
-    input row. A null text counts as empty. Repeated rows give repeated results,
+    edited_fingerprint, near_edited, near_next, changed_sections (of the text, not in
+    the edited one) and new_sections (of the edited text, not in the first), one row
+    per input row. A null text counts as empty. Repeated rows give repeated results,
     other columns are not read, and an empty table gives an empty result.
     """
     trees = versions.select(
@@ -78,6 +95,8 @@ def compare_versions(versions: DataFrame) -> DataFrame:
         piece_codes(F.col("next_text")).alias("next_codes"),
     )
     codes, edited = F.col("codes"), F.col("edited_codes")
+    # The lambda binds the sections, so they are built once and not for every comparison.
+    sections = F.array(F.struct(section_codes(codes).alias("own"), section_codes(edited).alias("edited")))
     return trees.select(
         "doc_id",
         "n_chars",
@@ -86,5 +105,6 @@ def compare_versions(versions: DataFrame) -> DataFrame:
         fingerprint(edited).alias("edited_fingerprint"),
         likeness(codes, edited).alias("near_edited"),
         likeness(codes, F.col("next_codes")).alias("near_next"),
-        changed_sections(codes, edited).alias("changed_sections"),
+        F.flatten(F.transform(sections, lambda of: changed_sections(of["own"], of["edited"]))).alias("changed_sections"),
+        F.flatten(F.transform(sections, lambda of: changed_sections(of["edited"], of["own"]))).alias("new_sections"),
     )

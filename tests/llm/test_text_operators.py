@@ -108,6 +108,25 @@ def test_fingerprints(make_documents, odd_texts):
     assert rows[0]["near_edited"] == 1
 
 
+def test_fingerprints_locate_insertions(spark):
+    """The texts are made up for the test."""
+    sentences = [f"Sentence {i} tells how {i * i} boats came home. " for i in range(400)]
+    plain = [f"word{i * 31 % 1009} " for i in range(3000)]
+    rows = []
+    for number, parts in enumerate((sentences, plain)):
+        text = "".join(parts)
+        edits = ("".join([*parts[:3], "Nobody had seen this before. ", *parts[3:]]), "".join(parts[:3] + parts[4:]), text)
+        rows += [(10 * number + i, text, edited, None) for i, edited in enumerate(edits)]
+    found = _by_id(compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string")))
+    for i, row in found.items():
+        assert row["near_edited"] > 0.95
+        if i % 10 == 2:
+            assert row["changed_sections"] == row["new_sections"] == []
+        else:
+            assert 1 <= len(row["changed_sections"] + row["new_sections"]) <= 5
+            assert max(row["changed_sections"] + row["new_sections"]) <= 2
+
+
 def test_fingerprints_tell_many_short_texts_apart(spark):
     texts = spark.range(300_000).select(F.concat(F.lit("text "), "id").alias("text"))
     prints = texts.select(fingerprint(piece_codes(F.col("text"))).alias("fingerprint"))
