@@ -97,3 +97,15 @@ def test_perspectives(spark):
     assert said[3, "ann", 0] == ["Early.<|im_end|>"] * 2
     assert said[3, "ann", 1] == []
     assert rotate_perspectives(table.where("turn < 0")).collect() == []
+
+
+def test_rows_stay_short_where_turn_numbers_repeat_or_lack(spark):
+    """The dialogues are made up for the test."""
+    turns = [(None, None, "ann", f"Line {i}.") for i in range(50)] + [(None, None, "ann", "Again.")] * 45
+    turns += [(1, i // 20, "ann", f"Turn {i // 20}, {i}.") for i in range(60)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = sorted(rotate_perspectives(table, part_turns=10).collect(), key=lambda r: (r["conv_id"] or 0, r["piece"]))
+    assert [r["n_turns"] for r in rows] == [10] * 9 + [5] + [10] * 6
+    said = [r["dialogue"][s["start"] :][: s["length"]].removesuffix("<|im_end|>") for r in rows for s in r["trained"]]
+    assert sorted(said) == sorted(text for *_, text in turns)
+    assert [text[5] for text in said[95:]] == ["0"] * 20 + ["1"] * 20 + ["2"] * 20
