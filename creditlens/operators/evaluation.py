@@ -217,3 +217,55 @@ def normalised_cells(counts: DataFrame, by: Sequence[str], over: str) -> DataFra
 def misclassified_pct(counts: DataFrame) -> Column:
     """Percent of rows whose prediction differs from the label."""
     return F.lit(100.0) * (F.col("fp") + F.col("fn")) / F.col("n")
+
+
+def _places(pairs: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """Per group and score: the share of the other label's rows that each label outranks there.
+
+    For a positive row these are the negatives scored below it, for a negative row
+    the positives scored above it; ties count half.
+    """
+    totals = _with_totals(_cumulative(score_counts(pairs, label, score, [group]), score, [group]), [group])
+    below = (F.col(f"cum_{NEG}") - F.col(NEG) / 2) / F.col("__N")
+    above = (F.col("__P") - F.col(f"cum_{POS}") + F.col(POS) / 2) / F.col("__P")
+    return totals.select(
+        group, score,
+        F.explode(F.array(
+            F.struct(F.lit(1).alias(label), F.when(F.col("__N") > 0, below).alias("share")),
+            F.struct(F.lit(0).alias(label), F.when(F.col("__P") > 0, above).alias("share")),
+        )).alias("place"),
+    ).select(group, score, f"place.{label}", F.col("place.share").alias(f"{score}_share"))
+
+
+def auc_difference(pairs: DataFrame, group: str, label: str, score: str, other: str) -> DataFrame:
+    """AUC of two scores of the same rows, their difference and its standard error.
+
+    A row's place is the share of the other label's rows that it outranks.  A score's
+    AUC is the mean place; the error of the difference follows from how much the
+    places under the two scores differ from row to row, within each label.
+
+    Returns group, n, n_pos, auc, other_auc, gain and std_error.  The first two
+    figures are null if a label is absent, the error if one has under two rows.
+    Rows are counted per pair of scores before places are looked up.
+    """
+    counted = pairs.groupBy(group, label, score, other).agg(F.count("*").alias("n"))
+    placed = counted.join(_places(pairs, group, label, score), [group, label, score]).join(
+        _places(pairs, group, label, other), [group, label, other]
+    )
+    times, change = F.col("n"), F.col(f"{score}_share") - F.col(f"{other}_share")
+    means = placed.groupBy(group, label).agg(
+        F.sum("n").alias("rows"), (F.sum(times * F.col(f"{score}_share")) / F.sum("n")).alias("auc"),
+        (F.sum(times * F.col(f"{other}_share")) / F.sum("n")).alias("other_auc"),
+        (F.sum(times * change) / F.sum("n")).alias("mean_change"),
+    )
+    spread = placed.join(F.broadcast(means), [group, label]).groupBy(group, label).agg(
+        F.first("rows").alias("rows"), F.first("auc").alias("auc"), F.first("other_auc").alias("other_auc"),
+        F.sum(times * (change - F.col("mean_change")) ** 2).alias("squares"),
+    )
+    own_part = F.when(F.col("rows") > 1, F.col("squares") / (F.col("rows") - 1) / F.col("rows"))
+    positive = F.col(label) == 1
+    return spread.groupBy(group).agg(
+        F.sum("rows").alias("n"), F.coalesce(F.sum(F.when(positive, F.col("rows"))), F.lit(0)).alias("n_pos"),
+        F.max(F.when(positive, F.col("auc"))).alias("auc"), F.max(F.when(positive, F.col("other_auc"))).alias("other_auc"),
+        F.when(F.count(own_part) == 2, F.sqrt(F.sum(own_part))).alias("std_error"),
+    ).withColumn("gain", F.col("auc") - F.col("other_auc"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import profiling as prof
 from creditlens.operators import summaries as summ
+from creditlens.operators.intervals import peak_overlap
 from creditlens.sources import store
 from creditlens.sources.tables import BUREAU_TEXT_COLUMNS, load_application, load_bureau
 
@@ -284,3 +285,48 @@ def bureau_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 BUREAU_CLEAN_LOAD_SQL = """
 SELECT DISTINCT b.* FROM bureau b WHERE SK_ID_CURR IN (SELECT SK_ID_CURR FROM application)
 """
+
+
+# ---------------------------------------------------------- open loans over time
+
+def loan_history(bureau: DataFrame, application: DataFrame) -> DataFrame:
+    """Most loans and most credit open at once, and loans open now, per application."""
+    day = F.col("DAYS_ENDDATE_FACT")
+    amount = F.col("AMT_CREDIT_SUM")
+    loans = bureau.where(F.col(KEY).isNotNull()).dropDuplicates([LOAN_ID]).select(
+        KEY, F.col("DAYS_CREDIT").alias("start"),
+        F.when(day.isNull() | F.isnan(day), F.lit(0)).otherwise(F.floor(day)).alias("end"),
+        F.when(amount.isNull() | F.isnan(amount), F.lit(0.0)).otherwise(amount).alias("amount"),
+    )
+    peaks = peak_overlap(loans, KEY)
+
+    def or_zero(name):
+        return F.coalesce(name, F.lit(0))
+
+    return application.select(KEY).join(peaks, KEY, "left").select(
+        KEY, or_zero("peak_open").alias("peak_open_loans"), "peak_day",
+        or_zero("peak_amount").alias("peak_open_credit"), or_zero("open_now").alias("open_now"),
+    )
+
+
+def open_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application: the most past loans and credit open on one day, and the loans open
+    on the application day.  A loan without an actual end is still open."""
+    return loan_history(load_bureau(spark, data_dir), load_application(spark, data_dir))
+
+
+OPEN_LOAN_HISTORY_SQL = """
+WITH b AS (SELECT DISTINCT ON (SK_ID_BUREAU) SK_ID_CURR, DAYS_CREDIT AS s,
+             CASE WHEN DAYS_ENDDATE_FACT IS NULL OR isnan(DAYS_ENDDATE_FACT) THEN 0 ELSE DAYS_ENDDATE_FACT END AS e,
+             CASE WHEN AMT_CREDIT_SUM IS NULL OR isnan(AMT_CREDIT_SUM) THEN 0 ELSE AMT_CREDIT_SUM END AS c
+           FROM bureau WHERE SK_ID_CURR IS NOT NULL),
+l AS (SELECT SK_ID_CURR, s, e, sum(c) AS c, count(*) AS k FROM b WHERE s <= e GROUP BY ALL),
+d AS (SELECT x.SK_ID_CURR, x.s AS day, sum(y.k) AS n, sum(y.c) AS c
+      FROM (SELECT DISTINCT SK_ID_CURR, s FROM l) x
+      JOIN l y ON x.SK_ID_CURR = y.SK_ID_CURR AND x.s BETWEEN y.s AND y.e GROUP BY ALL),
+p AS (SELECT SK_ID_CURR, max(n) AS n, arg_min(day, (-n, day)) AS day, max(c) AS c FROM d GROUP BY ALL),
+o AS (SELECT SK_ID_CURR, sum(k) AS k FROM l WHERE 0 BETWEEN s AND e GROUP BY ALL)
+SELECT SK_ID_CURR, CAST(coalesce(p.n, 0) AS BIGINT) AS peak_open_loans, CAST(p.day AS BIGINT) AS peak_day,
+  coalesce(p.c, 0.0) AS peak_open_credit, CAST(coalesce(o.k, 0) AS BIGINT) AS open_now
+FROM application LEFT JOIN p USING (SK_ID_CURR) LEFT JOIN o USING (SK_ID_CURR)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.operators import evaluation as ev
+from creditlens.operators.calibration import calibrate, isotonic_blocks
 from creditlens.operators.prefix import quantile_bucket
 from creditlens.operators.quantiles import exact_percentiles
 from creditlens.sources.tables import load_application, load_model_scores
@@ -410,40 +411,110 @@ SELECT RUN_ID, bin, bin / 10.0 AS lower, (bin + 1) / 10.0 AS upper, CAST(n AS BI
 """
 
 
-def score_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Population stability index of each run's bins against the run before it."""
-    raw = load_model_scores(spark, data_dir)
-    h = _run_histograms(_valid_scores(spark, data_dir)).withColumn("share", F.col("n") / F.col("run_rows"))
-    order = raw.groupBy("RUN_ID").agg(F.min("SCORED_AT").alias("first_scored"))
+def previous_runs(scores: DataFrame) -> DataFrame:
+    """RUN_ID and previous_run_id of every run but the first, by least SCORED_AT, ties by id."""
+    order = scores.groupBy("RUN_ID").agg(F.min("SCORED_AT").alias("first_scored"))
     # One row per run: a small table, so an unpartitioned window over it is cheap.
-    w = Window.orderBy("first_scored", "RUN_ID")
-    prev = order.select("RUN_ID", F.lag("RUN_ID").over(w).alias("previous_run_id"))
-    cur = h.alias("a").join(prev.alias("p"), "RUN_ID").where(F.col("previous_run_id").isNotNull())
-    e = h.select(F.col("RUN_ID").alias("previous_run_id"), "bin",
-                 F.col("share").alias("e_share"), F.col("run_rows").alias("n_previous"))
-    both = cur.join(e, ["previous_run_id", "bin"], "inner")
-    a, ex = F.col("share"), F.col("e_share")
-    ok = (a > 0) & (ex > 0)
+    before = F.lag("RUN_ID").over(Window.orderBy("first_scored", "RUN_ID"))
+    return order.select("RUN_ID", before.alias("previous_run_id")).where(F.col("previous_run_id").isNotNull())
+
+
+def stability_index(scores: DataFrame, histograms: DataFrame) -> DataFrame:
+    """Population stability of each run against the one before; a run without valid scores has empty bins."""
+    bins = F.explode(F.sequence(F.lit(0), F.lit(N_SCORE_BINS - 1))).alias("bin")
+    pairs = previous_runs(scores).select("RUN_ID", "previous_run_id", bins)
+    shares = histograms.select("RUN_ID", "bin", "run_rows", (F.col("n") / F.col("run_rows")).alias("share"))
+    earlier = shares.select(
+        F.col("RUN_ID").alias("previous_run_id"), "bin",
+        F.col("run_rows").alias("previous_rows"), F.col("share").alias("previous_share"),
+    )
+    both = pairs.join(shares, ["RUN_ID", "bin"], "left").join(earlier, ["previous_run_id", "bin"], "left")
+    now, before = F.col("share"), F.col("previous_share")
+    filled = F.coalesce((now > 0) & (before > 0), F.lit(False))
     return both.groupBy("RUN_ID", "previous_run_id").agg(
-        F.first("run_rows").cast("long").alias("n_rows"),
-        F.first("n_previous").cast("long").alias("n_previous"),
-        F.coalesce(F.sum(F.when(ok, (a - ex) * F.log(a / ex))), F.lit(0.0)).alias("psi"),
-        F.count_if(~ok).cast("int").alias("n_skipped_bins"),
+        F.coalesce(F.max("run_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.max("previous_rows"), F.lit(0)).cast("long").alias("n_previous"),
+        F.coalesce(F.sum(F.when(filled, (now - before) * F.log(now / before))), F.lit(0.0)).alias("psi"),
+        F.count_if(~filled).cast("int").alias("n_skipped_bins"),
     )
 
 
+def score_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of each run's bins against the run before it."""
+    return stability_index(load_model_scores(spark, data_dir), _run_histograms(_valid_scores(spark, data_dir)))
+
+
 SCORE_STABILITY_INDEX_SQL = _VALID_SQL + """
 , o AS (SELECT RUN_ID, min(SCORED_AT) AS f FROM model_scores GROUP BY RUN_ID),
 ord AS (SELECT RUN_ID, lag(RUN_ID) OVER (ORDER BY f, RUN_ID) AS previous_run_id FROM o),
 sh AS (SELECT RUN_ID, bin, run_rows, n / run_rows AS share FROM h)
-SELECT a.RUN_ID, ord.previous_run_id, CAST(max(a.run_rows) AS BIGINT) AS n_rows, CAST(max(e.run_rows) AS BIGINT) AS n_previous,
+SELECT ord.RUN_ID, ord.previous_run_id, CAST(coalesce(max(a.run_rows), 0) AS BIGINT) AS n_rows,
+  CAST(coalesce(max(e.run_rows), 0) AS BIGINT) AS n_previous,
   coalesce(sum(CASE WHEN a.share > 0 AND e.share > 0 THEN (a.share - e.share) * ln(a.share / e.share) END), 0.0) AS psi,
-  CAST(count(*) FILTER (WHERE NOT (a.share > 0 AND e.share > 0)) AS INTEGER) AS n_skipped_bins
-FROM sh a JOIN ord ON a.RUN_ID = ord.RUN_ID JOIN sh e ON e.RUN_ID = ord.previous_run_id AND e.bin = a.bin
-GROUP BY a.RUN_ID, ord.previous_run_id
+  CAST(count(*) FILTER (WHERE NOT coalesce(a.share > 0 AND e.share > 0, false)) AS INTEGER) AS n_skipped_bins
+FROM ord CROSS JOIN range(10) g(bin)
+LEFT JOIN sh a ON a.RUN_ID = ord.RUN_ID AND a.bin = g.bin
+LEFT JOIN sh e ON e.RUN_ID = ord.previous_run_id AND e.bin = g.bin
+WHERE ord.previous_run_id IS NOT NULL GROUP BY ord.RUN_ID, ord.previous_run_id
 """
 
 
+def _labelled_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows of known applications with a score in [0, 1]."""
+    return _scored(spark, data_dir).where(~F.isnan("SCORE") & F.col("SCORE").between(0, 1))
+
+
+def auc_gain(scores: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Compare each run with the one before on the test applications that both scored."""
+    test = labelled.where(F.col("SPLIT") == "test").select("RUN_ID", "SK_ID_CURR", "TARGET", "SCORE")
+    earlier = test.select(F.col("RUN_ID").alias("previous_run_id"), "SK_ID_CURR", F.col("SCORE").alias("PREVIOUS_SCORE"))
+    runs = previous_runs(scores)
+    shared = test.join(F.broadcast(runs), "RUN_ID").join(earlier, ["previous_run_id", "SK_ID_CURR"])
+    found = ev.auc_difference(shared, "RUN_ID", "TARGET", "SCORE", "PREVIOUS_SCORE")
+    return runs.join(found, "RUN_ID", "left").select(
+        "RUN_ID", "previous_run_id",
+        F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_pos", F.lit(0)).alias("n_defaulted"),
+        "auc", F.col("other_auc").alias("previous_auc"), "gain", "std_error",
+        F.when(F.col("std_error") > 0, F.col("gain") / F.col("std_error")).alias("z"),
+    )
+
+
+def auc_gain_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of each run on the test applications it shares with the run before it, the
+    gain and its standard error: a gain of under two errors may be chance."""
+    return auc_gain(load_model_scores(spark, data_dir), _labelled_in_range(spark, data_dir))
+
+
+AUC_GAIN_BETWEEN_RUNS_SQL = SCORED_ROWS_SQL + """
+, o AS (SELECT RUN_ID, min(SCORED_AT) AS f FROM model_scores GROUP BY RUN_ID),
+ord AS (SELECT RUN_ID, lag(RUN_ID) OVER (ORDER BY f, RUN_ID) AS previous_run_id FROM o),
+t AS (SELECT * FROM r WHERE SPLIT = 'test' AND NOT isnan(SCORE) AND SCORE BETWEEN 0 AND 1),
+m AS (SELECT a.RUN_ID, a.SK_ID_CURR, a.TARGET, a.SCORE AS score, b.SCORE AS earlier
+      FROM ord JOIN t a USING (RUN_ID) JOIN t b ON b.RUN_ID = ord.previous_run_id AND b.SK_ID_CURR = a.SK_ID_CURR),
+p AS (SELECT d.RUN_ID, d.SK_ID_CURR AS d, g.SK_ID_CURR AS g,
+        CASE WHEN d.score > g.score THEN 1.0 WHEN d.score = g.score THEN 0.5 ELSE 0.0 END AS now,
+        CASE WHEN d.earlier > g.earlier THEN 1.0 WHEN d.earlier = g.earlier THEN 0.5 ELSE 0.0 END AS before
+      FROM m d JOIN m g ON d.RUN_ID = g.RUN_ID AND d.TARGET = 1 AND g.TARGET = 0),
+a AS (SELECT RUN_ID, var_samp(x) / count(*) AS part FROM (SELECT RUN_ID, d, avg(now - before) AS x FROM p GROUP BY ALL) GROUP BY RUN_ID),
+b AS (SELECT RUN_ID, var_samp(x) / count(*) AS part FROM (SELECT RUN_ID, g, avg(now - before) AS x FROM p GROUP BY ALL) GROUP BY RUN_ID),
+n AS (SELECT RUN_ID, count(*) AS n, count(*) FILTER (WHERE TARGET = 1) AS n_defaulted FROM m GROUP BY RUN_ID),
+u AS (SELECT RUN_ID, avg(now) AS auc, avg(before) AS previous_auc FROM p GROUP BY RUN_ID)
+SELECT ord.RUN_ID, ord.previous_run_id, coalesce(n.n, 0) AS n, coalesce(n.n_defaulted, 0) AS n_defaulted, auc, previous_auc,
+  auc - previous_auc AS gain, sqrt(a.part + b.part) AS std_error,
+  CASE WHEN a.part + b.part > 0 THEN (auc - previous_auc) / sqrt(a.part + b.part) END AS z
+FROM ord LEFT JOIN n USING (RUN_ID) LEFT JOIN u USING (RUN_ID) LEFT JOIN a USING (RUN_ID) LEFT JOIN b USING (RUN_ID)
+WHERE ord.previous_run_id IS NOT NULL
+"""
+
+
+def calibrated_default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability of each run's test scores, learned from what became of its validation rows."""
+    rows = _labelled_in_range(spark, data_dir)
+    blocks = isotonic_blocks(rows.where(F.col("SPLIT") == "valid"), "RUN_ID", "TARGET", "SCORE")
+    test = rows.where(F.col("SPLIT") == "test").select("RUN_ID", "SK_ID_CURR", "SCORE")
+    return calibrate(test, blocks, "RUN_ID", "SCORE", "default_probability")
+
+
 def score_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and score bin: mean score against the observed default rate."""
     s = F.col("SCORE")

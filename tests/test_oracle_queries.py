@@ -66,6 +66,8 @@ CASES = [
     (bureau_jobs.bureau_missing_profile, bureau_jobs.BUREAU_MISSING_PROFILE_SQL),
     (bureau_jobs.bureau_integrity_report, bureau_jobs.BUREAU_INTEGRITY_REPORT_SQL),
     (bureau_jobs.top_bureau_applicants, bureau_jobs.TOP_BUREAU_APPLICANTS_SQL),
+    (scores.auc_gain_between_runs, scores.AUC_GAIN_BETWEEN_RUNS_SQL),
+    (bureau_jobs.open_loan_history, bureau_jobs.OPEN_LOAN_HISTORY_SQL),
     (bureau_jobs.bureau_clean_load, bureau_jobs.BUREAU_CLEAN_LOAD_SQL),
     (splits.balanced_class_weights, splits.BALANCED_CLASS_WEIGHTS_SQL),
     (splits.fixed_class_weights, splits.FIXED_CLASS_WEIGHTS_SQL),
