@@ -23,6 +23,9 @@ def test_lines_classified_and_read(spark):
         ("f1.csv", 6, "4,y,abc"),
         ("f1.csv", 7, ",z,1.5"),
         ("f1.csv", 8, "5,nan,2."),
+        ("f1.csv", 9, '6,5" pipe,3'),
+        ("f1.csv", 10, '7,"a, ""b"", c",'),
+        ("f1.csv", 11, '8,"open,4'),
     ]
     df = spark.createDataFrame(lines, "FILE_NAME string, LINE_NO bigint, LINE string")
     got = {r["LINE_NO"]: r for r in parse_lines(df, COLUMNS, "ID").collect()}
@@ -33,6 +36,9 @@ def test_lines_classified_and_read(spark):
     assert got[6]["reason"] == "type"
     assert got[7]["reason"] == "type"  # missing key
     assert got[8]["reason"] is None and got[8]["NAME"] is None and got[8]["AMT"] == 2.0
+    assert got[9]["reason"] is None and got[9]["NAME"] == '5" pipe' and got[9]["AMT"] == 3.0
+    assert got[10]["reason"] is None and got[10]["NAME"] == 'a, "b", c' and got[10]["AMT"] is None
+    assert got[11]["reason"] is None and got[11]["NAME"] == '"open' and got[11]["AMT"] == 4.0
 
 
 def _t(h):
