@@ -88,30 +88,39 @@ def stability_from_counts(counted: DataFrame, base: str, n_bins: int = 10, n_col
 def stability_from_bins(binned: DataFrame, base: str) -> DataFrame:
     """Stability index per (column, group) from rows per (column, group, bin).
 
-    The input is a table of columns x groups x bins and is read once: windows
-    over that small table attach each bin's base share, so the work upstream of
-    it runs a single time.  ``n_unmatched`` counts the group's rows in bins the
-    base never fills (for text columns: categories the base never shows); they
-    are left out of the index, so a large count is a finding of its own.
+    A bin that only one of group and base fills counts with half a row on the other
+    side, so a feed whose values are all new stands out.  ``n_unmatched`` counts the
+    group's rows in bins the base never fills (for text columns: categories the base
+    never shows), ``n_bins_compared`` the bins that both fill.
+
+    The input is a table of columns x groups x bins and is read once: each bin
+    gathers its groups' counts, and every group of the column looks its own up.
     """
-    is_base = F.col("group") == base
-    per_group = Window.partitionBy("column", "group")
-    shares = binned.select(
-        "column", "group", "bin", "n", F.sum("n").over(per_group).alias("n_rows"),
-        (F.col("n") / F.sum("n").over(per_group)).alias("share"),
+    n_rows = F.sum("n").over(Window.partitionBy("column", "group"))
+    groups = F.collect_set(F.struct("group", "n_rows")).over(Window.partitionBy("column"))
+    bins = (
+        binned.where(F.col("group").isNotNull()).withColumn("n_rows", n_rows).withColumn("groups", groups).groupBy("column", "bin")
+        .agg(F.first("groups").alias("groups"), F.map_from_entries(F.collect_list(F.struct("group", "n"))).alias("counts"))
     )
-    with_base = shares.select(
-        "*",
-        F.max(F.when(is_base, F.col("share"))).over(Window.partitionBy("column", "bin")).alias("e"),
-        F.max(F.when(is_base, F.col("n_rows"))).over(Window.partitionBy("column")).alias("n_base"),
+    base_rows = F.filter("groups", lambda g: g["group"] == base)[0]["n_rows"]
+    each = bins.select(
+        "column", base_rows.alias("n_base"), F.coalesce(F.col("counts")[base], F.lit(0)).alias("e"), "counts",
+        F.explode("groups").alias("own"),
+    ).where(F.col("own.group") != base).select(
+        "column", "own.group", "own.n_rows", "n_base", "e", F.coalesce(F.col("counts")[F.col("own.group")], F.lit(0)).alias("a")
     )
-    a, e = F.col("share"), F.col("e")
-    result = with_base.where(~is_base).groupBy("column", "group").agg(
+    a, e = F.col("a"), F.col("e")
+
+    def share(rows, total):
+        return F.greatest(rows, F.lit(0.5)) / F.col(total)
+
+    change = (share(a, "n_rows") - share(e, "n_base")) * F.log(share(a, "n_rows") / share(e, "n_base"))
+    result = each.groupBy("column", "group").agg(
         F.coalesce(F.max("n_base"), F.lit(0)).cast("long").alias("n_base"),
         F.max("n_rows").cast("long").alias("n_rows"),
-        F.count(e).cast("int").alias("n_bins_compared"),
-        F.coalesce(F.sum(F.when(e.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_unmatched"),
-        F.coalesce(F.sum(F.when(e.isNotNull(), (a - e) * F.log(a / e))), F.lit(0.0)).alias("psi"),
+        F.count_if((a > 0) & (e > 0)).cast("int").alias("n_bins_compared"),
+        F.coalesce(F.sum(F.when(e == 0, a)), F.lit(0)).cast("long").alias("n_unmatched"),
+        F.coalesce(F.sum(F.when(a + e > 0, change)), F.lit(0.0)).alias("psi"),
     )
     return result.withColumn("drift", drift_level(F.col("psi")))
 
@@ -130,7 +139,7 @@ def population_stability(
     smallest); a value's bin is the number of edges below it, and missing
     values (null or NaN) form a bin of their own.  With a and e the group's and
     the base's share of rows in a bin, the index is the sum of
-    (a - e) * ln(a / e) over the bins filled on both sides.
+    (a - e) * ln(a / e) over the bins that either side fills.
 
     Returns ``column, <group_col>, n_base, n_rows, n_bins_compared,
     n_unmatched, psi, drift`` for every column and every group other than the base.  The counts
@@ -192,9 +201,8 @@ def category_population_stability(df: DataFrame, columns: Sequence[str], group_c
     and missing (null) values are a bin of their own.
 
     Only (column, group, category) counts are shuffled, combined map-side, so
-    the shuffle is bounded by the categories per column and the groups.  A
-    category the base group never shows has no base share and is not
-    compared; ``n_bins_compared`` counts the categories seen on both sides.
+    the shuffle is bounded by the categories per column and the groups.
+    ``n_bins_compared`` counts the categories seen on both sides.
     """
     cols = list(columns)
     if not cols:

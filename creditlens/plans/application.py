@@ -14,7 +14,8 @@ from creditlens.operators.features import (
     sentinel_flag,
     sentinel_to_null,
 )
-from creditlens.sources.tables import load_application, load_bureau
+from creditlens.operators.information import information_values
+from creditlens.sources.tables import APPLICATION_COLUMNS, APPLICATION_TEXT_COLUMNS, load_application, load_bureau
 
 BREAKDOWN_COLUMNS = [
     "NAME_TYPE_SUITE",
@@ -378,3 +379,39 @@ FROM f GROUP BY ALL HAVING count(*) >= 2
 
 
 CATEGORY_VARIANT_REPORT_SQL = _variant_sql()
+
+
+# ---------------------------------------------------------------- information value
+
+def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application columns ranked by how well each alone separates repaid from defaulted loans."""
+    application = load_application(spark, data_dir)
+    text = [c for c in APPLICATION_TEXT_COLUMNS if c in application.columns]
+    numeric = [c for c in application.columns if c not in (*text, "SK_ID_CURR", "TARGET")]
+    return information_values(application, "TARGET", numeric, text, {"DAYS_EMPLOYED": EMPLOYMENT_SENTINEL})
+
+
+def _information_value_sql() -> str:
+    columns = []
+    for name, kind in APPLICATION_COLUMNS:
+        if name in ("SK_ID_CURR", "TARGET"):
+            continue
+        if name in APPLICATION_TEXT_COLUMNS:
+            columns.append(f"SELECT '{name}' AS c, TARGET AS y, {name} AS bin FROM application")
+            continue
+        value = f"nullif({name}, {EMPLOYMENT_SENTINEL})" if name == "DAYS_EMPLOYED" else name
+        columns.append(
+            f"SELECT '{name}', y, CASE WHEN v IS NOT NULL THEN CAST(10 * (rank() OVER (PARTITION BY v IS NULL ORDER BY v) - 1)"
+            f" // count(v) OVER () AS VARCHAR) END FROM (SELECT TARGET AS y, CASE WHEN NOT isnan({value}::DOUBLE)"
+            f" THEN {value}::DOUBLE END AS v FROM application)"
+        )
+    return "WITH l AS (" + " UNION ALL ".join(columns) + """),
+b AS (SELECT c, bin, count(*) AS n, (count(*) FILTER (WHERE y = 0) + 0.5) / (SELECT count(*) FROM application WHERE TARGET = 0) AS g,
+        (count(*) FILTER (WHERE y = 1) + 0.5) / (SELECT count(*) FROM application WHERE TARGET = 1) AS d FROM l GROUP BY c, bin),
+v AS (SELECT c AS column_name, CAST(coalesce(sum(n) FILTER (WHERE bin IS NULL), 0) AS BIGINT) AS n_missing, count(*) AS n_bins,
+        sum((g - d) * ln(g / d)) AS information_value FROM b GROUP BY c)
+SELECT *, CAST(row_number() OVER (ORDER BY information_value DESC, column_name) AS INTEGER) AS rank FROM v
+"""
+
+
+FEATURE_INFORMATION_VALUE_SQL = _information_value_sql()

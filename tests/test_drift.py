@@ -55,6 +55,14 @@ def _missing(v):
     return v is None or (isinstance(v, float) and math.isnan(v))
 
 
+def index_of(a, e, n_rows, n_base):
+    """Index from the shares of both sides; a bin that one side never fills has half a row there."""
+    if not n_base:
+        return 0.0
+    pairs = [(a.get(k, 0.5 / n_rows), e.get(k, 0.5 / n_base)) for k in a.keys() | e.keys()]
+    return sum((x - y) * math.log(x / y) for x, y in pairs)
+
+
 def brute_force(rows, columns, base, n_bins):
     """Stability index per (column, group) by direct counting."""
     groups = sorted({r[0] for r in rows})
@@ -80,7 +88,7 @@ def brute_force(rows, columns, base, n_bins):
                 continue
             a_shares = shares(g)
             both = [k for k in a_shares if k in e_shares]
-            psi = sum((a_shares[k] - e_shares[k]) * math.log(a_shares[k] / e_shares[k]) for k in both)
+            psi = index_of(a_shares, e_shares, len(vals[g]), len(vals[base]))
             out[(name, g)] = (len(vals[base]), len(vals[g]), len(both), psi)
     return out
 
@@ -194,7 +202,7 @@ def category_brute_force(rows, columns, base):
             a_shares, n_rows = shares(g)
             both = [k for k in a_shares if k in e_shares]
             unmatched = round(sum(a_shares[k] for k in a_shares if k not in e_shares) * n_rows)
-            psi = sum((a_shares[k] - e_shares[k]) * math.log(a_shares[k] / e_shares[k]) for k in both)
+            psi = index_of(a_shares, e_shares, n_rows, n_base)
             out[(name, g)] = (n_base, n_rows, len(both), unmatched, psi)
     return out
 
@@ -258,3 +266,9 @@ def test_delivery_category_drift_matches_brute_force(spark, data_dir):
 def test_delivery_category_drift_on_odd_tables(spark, odd_dir):
     rows = delivery_category_drift(spark, odd_dir).collect()
     assert all(r["psi"] >= 0.0 and r["n_rows"] > 0 and r["drift"] in ("stable", "moderate", "major") for r in rows)
+
+
+def test_a_feed_of_new_values_only_is_major(spark):
+    rows = [("base", "a")] * 50 + [("base", None)] * 50 + [("new", "b")] * 20
+    r = category_population_stability(spark.createDataFrame(rows, "part string, c string"), ["c"], "part", "base").first()
+    assert (r["n_unmatched"], r["n_bins_compared"], r["drift"]) == (20, 0, "major") and r["psi"] > 5

@@ -54,6 +54,7 @@ CASES = [
     (app_jobs.raw_employment_days_histogram, app_jobs.RAW_EMPLOYMENT_DAYS_HISTOGRAM_SQL),
     (app_jobs.employment_years_histogram, app_jobs.EMPLOYMENT_YEARS_HISTOGRAM_SQL),
     (app_jobs.application_rule_check, app_jobs.APPLICATION_RULE_CHECK_SQL),
+    (app_jobs.feature_information_value, app_jobs.FEATURE_INFORMATION_VALUE_SQL),
     (app_jobs.category_variant_report, app_jobs.CATEGORY_VARIANT_REPORT_SQL),
     (bureau_jobs.bureau_numeric_means, bureau_jobs.BUREAU_NUMERIC_MEANS_SQL),
     (bureau_jobs.bureau_category_vocabulary, bureau_jobs.BUREAU_CATEGORY_VOCABULARY_SQL),

@@ -12,6 +12,7 @@ import pytest
 
 from creditlens.operators.calibration import calibrate, isotonic_blocks
 from creditlens.operators.evaluation import auc_difference
+from creditlens.operators.information import information_values
 from creditlens.operators.intervals import peak_overlap
 from creditlens.plans import scores as score_jobs
 
@@ -109,3 +110,23 @@ def test_overlap_equals_a_count_of_every_day(spark):
         most = max(map(len, open_on.values()))
         first = min(d for d, amounts in open_on.items() if len(amounts) == most)
         assert result == (most, first, max(map(sum, open_on.values())), len(open_on[0]))
+
+
+def test_information_depends_on_the_order_of_values_only(spark):
+    draw = random.Random(6)
+    rows = []
+    for _ in range(300):
+        x, y = draw.randrange(40) / 7, draw.random()
+        rows.append((int(x / 6 > y), x, 2.0**x, float("nan") if y > 0.9 else -x, "odd" if int(x) % 2 else None))
+    table = spark.createDataFrame(rows, "y int, a double, grown double, turned double, t string")
+    found = {r["column_name"]: r for r in information_values(table, "y", ["a", "grown", "turned"], ["t"]).collect()}
+    assert found["a"]["information_value"] == pytest.approx(found["grown"]["information_value"], abs=1e-12)
+    assert found["turned"]["n_missing"] == sum(np.isnan(r[3]) for r in rows)
+    assert (found["t"]["n_bins"], sorted(r["rank"] for r in found.values())) == (2, [1, 2, 3, 4])
+    bins = {}
+    for y, x, *_ in rows:
+        key = 10 * sum(r[1] < x for r in rows) // len(rows)
+        bins.setdefault(key, [0.5, 0.5])[y] += 1
+    n = [sum(r[0] == y for r in rows) for y in (0, 1)]
+    wanted = sum((g / n[0] - d / n[1]) * np.log(g / n[0] / (d / n[1])) for g, d in bins.values())
+    assert found["a"]["information_value"] == pytest.approx(wanted, abs=1e-12)
