@@ -9,8 +9,11 @@ the whole fit, so ranges are pooled by separate tasks first, and then their bloc
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,9 @@ from pyspark.sql import types as T
 from creditlens.operators.evaluation import NEG, POS, score_counts
 from creditlens.operators.prefix import bucket_count, quantile_bucket
 
+# Functions for tasks travel with the code that calls them; executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Distinct scores that one task pools in the first step.
 SCORES_PER_RANGE = 200_000
 
