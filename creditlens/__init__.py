@@ -2,8 +2,7 @@
 
 The package profiles loan applications, cleans them, summarises the
 one-to-many past-loan table into one feature row per applicant, makes
-reproducible stratified splits, trains class-weighted gradient-boosted trees
-with MLlib, and evaluates scores with exact ROC, AUC and confusion metrics.
+reproducible stratified splits, trains class-weighted gradient-boosted trees, and evaluates scores with exact ROC, AUC and confusion metrics.
 
 Layout:
 
