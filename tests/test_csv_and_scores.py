@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import types as T
 
 from creditlens.plans.current_scores import latest_scores, merge_scores
+from creditlens.plans.delivery import APP_NAMES, ingest
+from creditlens.sources import store
 from creditlens.sources.csv_lines import parse_lines
 
 COLUMNS = [("ID", T.LongType()), ("NAME", T.StringType()), ("AMT", T.DoubleType())]
@@ -66,3 +68,23 @@ def test_merge_is_order_independent_and_idempotent(spark):
     for table in (once, again, reverse):
         assert {(r[0], r[1], r[3]) for r in table.collect()} == want
     assert latest_scores(spark.createDataFrame(rows, SCHEMA)).count() == 2
+
+
+def test_a_later_delivery_replaces_earlier_rows(spark, tmp_path):
+    """Two deliveries made up for the test; the second corrects one id and adds another."""
+    header = ",".join(APP_NAMES)
+
+    def line(key, children):
+        values = {"SK_ID_CURR": str(key), "TARGET": "0", "CNT_CHILDREN": str(children)}
+        return ",".join(values.get(name, "") for name in APP_NAMES)
+
+    first = [("a.csv", 1, header), ("a.csv", 2, line(1, 1)), ("a.csv", 3, line(2, 1)), ("a.csv", 4, "bad")]
+    second = [("b.csv", 1, header), ("b.csv", 2, line(2, 5)), ("b.csv", 3, line(3, 5))]
+    root = str(tmp_path)
+    # The last load repeats an old delivery, which must not bring its values back.
+    for rows, delivered in ((first, {1: 1, 2: 1}), (second, {2: 5, 3: 5}), (first, {1: 1, 2: 1})):
+        lines = spark.createDataFrame(rows, "FILE_NAME string, LINE_NO bigint, LINE string")
+        assert {r["SK_ID_CURR"]: r["CNT_CHILDREN"] for r in ingest(spark, lines, root).collect()} == delivered
+    kept = store.read_latest(spark, f"{root}/rows").collect()
+    assert {r["SK_ID_CURR"]: r["CNT_CHILDREN"] for r in kept} == {1: 1, 2: 5, 3: 5} and len(kept) == 3
+    assert [r["LINE"] for r in store.read_latest(spark, f"{root}/quarantine").collect()] == ["bad"]
