@@ -8,7 +8,7 @@ Two ways to the bins, one way from the bins to the index:
   running totals (no column is sorted in one task).  The shuffle is bounded by
   the distinct values per column.
 - approximate (:func:`approx_population_stability`): edges from
-  ``percentile_approx``, values binned row by row, and only (column, group,
+  ``percentile_approx``, values binned a column at a time, and only (column, group,
   bin) counts shuffled, so the cost stays one scan and a tiny shuffle however
   many distinct values there are.
 
@@ -20,9 +20,11 @@ Everything after the bins is a table of columns x groups x bins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,10 +165,8 @@ def approx_population_stability(
 
     The edges are ``percentile_approx`` of the base group (rank error at most
     1/accuracy of its rows): one aggregate whose state per task is a small
-    summary per column.  Values are then binned one (column, value) row at a
-    time against their column's edges, attached by a broadcast join on the
-    column, and only (column, group, bin) counts are shuffled: a few rows per
-    task after the map-side combine, whatever the number of distinct values.
+    summary per column.  Tasks then bin whole columns at a time and send only
+    their (column, group, bin) counts, whatever the number of rows and distinct values.
     """
     cols = list(columns)
     if not cols:
@@ -176,23 +176,30 @@ def approx_population_stability(
     probs = [i / n_bins for i in range(1, n_bins)]
     names = [f"__v{i}" for i in range(len(cols))]
     values = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(n) for c, n in zip(cols, names)]
-    clean = df.select(F.col(group_col).alias("group"), *values)
-    one_row = clean.where(F.col("group") == base).agg(
-        *[F.percentile_approx(n, probs, accuracy).alias(n) for n in names]
-    )
-    # One row per column: the edge table's size is fixed by the column list.
-    edges = one_row.unpivot([], names, "__name", "edges")
-    long = clean.unpivot(["group"], names, "__name", "value")
-    value, e = F.col("value"), F.col("edges")
-    above = [F.coalesce((value > e.getItem(k)).cast("int"), F.lit(0)) for k in range(len(probs))]
-    bin_expr = F.when(value.isNull(), F.lit(MISSING_BIN)).otherwise(reduce(lambda a, b: a + b, above))
-    label = F.element_at(F.create_map(*[F.lit(x) for pair in zip(names, cols) for x in pair]), F.col("__name"))
-    binned = (
-        long.join(F.broadcast(edges), "__name", "left")
-        .groupBy("__name", "group", bin_expr.alias("bin"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(label.alias("column"), "group", "bin", "n")
-    )
+    clean = df.select(F.col(group_col).cast("string").alias("group"), *values)
+    # n_bins - 1 numbers per column: a table whose size is fixed by the column list.
+    found = clean.where(F.col("group") == base).agg(*[F.percentile_approx(n, probs, accuracy).alias(n) for n in names]).first()
+    edges = [np.array(found[n] or []) for n in names]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = batch["group"].dictionary_encode()
+            group = coded.indices.fill_null(len(coded.dictionary)).to_numpy(zero_copy_only=False)
+            rows = []
+            for column, name, own in zip(cols, names, edges):
+                value = batch[name].to_numpy(zero_copy_only=False)
+                # Bin 0 is for missing values, the others have one more than the edges below them.
+                place = np.where(np.isnan(value), 0, 1 + np.searchsorted(own, value))
+                counts = np.bincount(group * (n_bins + 1) + place)
+                rows += [(column, *divmod(int(i), n_bins + 1), int(counts[i])) for i in np.flatnonzero(counts)]
+            labels = [*coded.dictionary.to_pylist(), None]
+            yield pa.RecordBatch.from_pylist(
+                [{"column": c, "group": labels[g], "bin": b - 1, "n": n} for c, g, b, n in rows],
+                pa.schema([("column", pa.string()), ("group", pa.string()), ("bin", pa.int32()), ("n", pa.int64())]),
+            )
+
+    counted = clean.mapInArrow(count, "column string, group string, bin int, n long")
+    binned = counted.groupBy("column", "group", "bin").agg(F.sum("n").alias("n"))
     return stability_from_bins(binned, base).withColumnRenamed("group", group_col)
 
 
