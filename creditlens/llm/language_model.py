@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.word_cells import CELLS, cell_counts
+from creditlens.llm.frequent_grams import FREQUENT, GramTable, frequent_grams
 from creditlens.llm.words import buffers, gram_codes, slices, word_codes
 from creditlens.sources.tables import load_table
 
@@ -22,26 +22,92 @@ GAIN_STEPS = 64
 LOWEST_GAIN = -64
 SUM_STEPS = 1024
 
+# What a row stands for: a text's own score, a pair, a rare word, or a rare word
+# that is the first or the second one of a pair.
+TEXT, PAIR, WORD, FIRST, SECOND = range(5)
 
-def _document_grams(codes: np.ndarray, cells: np.ndarray, total: float) -> tuple[np.ndarray, ...]:
-    """Distinct word pairs of a document, their counts in it, and their gains.
 
-    The gain is what each occurrence of a pair adds to the document's score,
-    apart from the logarithm of the pair's count, if other documents have the
-    pair. The last result is the score without any such pair.
+def _document_rows(
+    codes: np.ndarray, word_totals: np.ndarray, pairs: np.ndarray, pair_totals: np.ndarray, total: int
+) -> tuple[float, list[tuple]]:
+    """A document's score as far as frequent n-grams settle it, and rows for all others.
+
+    A row has kind, key, number of occurrences, gain and word. The gain is what each
+    occurrence of a pair adds to the score, apart from the logarithms of counts
+    that aren't known yet, if other documents have the pair.
     """
-    words, number, own = np.unique(codes, return_inverse=True, return_counts=True)
-    elsewhere = cells[(gram_codes(words, (0,)) & np.uint64(CELLS - 1)).astype(np.int64)] - own
-    rest = max(total - len(codes), 1.0)
-    context = np.log(np.maximum(elsewhere, 1.0))[number]
-    alone = np.log(np.maximum(elsewhere, UNKNOWN_WORD) / rest)[number]
+    words, place, number, own = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+    known = word_totals > 0
+    elsewhere = word_totals - own[number]
+    context = np.where(known, np.log(np.maximum(elsewhere, 1)), 0)
+    alone = np.where(known, np.log(np.maximum(elsewhere, UNKNOWN_WORD)), 0) - np.log(max(total - len(codes), 1))
     backed_off = alone[1:] + np.log(BACKOFF)
-    grams, first, counts = np.unique(gram_codes(codes, (0, 1)), return_index=True, return_counts=True)
-    gains = -(context[:-1] + backed_off)[first]
-    return grams, counts, gains, float(alone[:1].sum() + backed_off.sum())
+
+    grams, at, counts = np.unique(pairs, return_index=True, return_counts=True)
+    gains = -(context[:-1] + backed_off)[at]
+    rare_first, rare_second = ~known[at], ~known[at + 1]
+    totals = pair_totals[at]
+    settled = (totals > 0) & ~rare_first & ~rare_second
+    seen = settled & (totals > counts)
+    score = alone[:1].sum() + backed_off.sum() + (counts[seen] * (np.log((totals - counts)[seen]) + gains[seen])).sum()
+
+    rows = [(PAIR, grams[~settled], counts[~settled], gains[~settled], None)]
+    rare = ~known[place]
+    if rare.any():
+        rows += [
+            (WORD, words[rare], own[rare], None, words[rare]),
+            (FIRST, grams[rare_first], counts[rare_first], None, codes[at[rare_first]]),
+            (SECOND, grams[rare_second], counts[rare_second], None, codes[at[rare_second] + 1]),
+        ]
+    return float(score), rows
+
+
+def _exploded(documents: DataFrame, words: GramTable, pairs: GramTable, total: int) -> DataFrame:
+    """One row per text, and one per n-gram of a text that isn't frequent in the corpus."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            spread = batch["spread"].to_numpy().view(np.uint64)
+            for first, texts in buffers(batch["text"].to_pylist()):
+                codes, bounds = word_codes(texts)
+                grams = gram_codes(codes, (0, 1))
+                word_totals, pair_totals = words.find(codes), pairs.find(grams)
+                owners, kinds, keys, own, gains, rare = [], [], [], [], [], []
+                for i in range(len(texts)):
+                    start, end = bounds[i], bounds[i + 1]
+                    inside = slice(start, max(start, end - 1))
+                    score, rows = _document_rows(
+                        codes[start:end], word_totals[start:end], grams[inside], pair_totals[inside], total
+                    )
+                    text = (TEXT, spread[first + i : first + i + 1], np.array([end - start]), np.array([score]), None)
+                    for kind, key, count, gain, word in [text, *rows]:
+                        owners.append(np.full(len(key), first + i))
+                        kinds.append(np.full(len(key), kind, np.int8))
+                        keys.append(key)
+                        own.append(count)
+                        gains.append(np.full(len(key), LOWEST_GAIN) if gain is None else gain)
+                        rare.append(np.zeros(len(key), np.uint64) if word is None else word)
+                kinds = np.concatenate(kinds)
+                steps = np.round((np.concatenate(gains) - np.where(kinds == TEXT, 0, LOWEST_GAIN)) * GAIN_STEPS)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc_id"].take(pa.array(np.concatenate(owners))),
+                        pa.array(kinds),
+                        pa.array(np.concatenate(own).astype(np.int32)),
+                        pa.array(np.concatenate(keys).view(np.int64)),
+                        pa.array(steps.astype(np.int64)),
+                        pa.array(np.concatenate(rare).view(np.int64)),
+                    ],
+                    ["doc_id", "kind", "own", "key", "gain", "word"],
+                )
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text", F.xxhash64("doc_id").alias("spread")).mapInArrow(
+        explode, f"doc_id {id_type}, kind byte, own int, key long, gain long, word long"
+    )
 
 
-def score_documents(documents: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Mean log score of each text's words under a model of all other documents.
 
     `documents` has doc_id and text; words are runs of characters other than
@@ -50,68 +116,46 @@ def score_documents(documents: DataFrame) -> DataFrame:
     share of all words. What a document itself adds to the counts is taken off
     first, so it doesn't vouch for itself.
 
-    Pairs are dealt out by hash; each task holds the count table of its hash
-    range next to the pairs of all documents in that range, and passes on one sum
-    per document. A document gives each pair once, with a count, so a frequent
-    pair has one row per document at most. Single words are counted in a table
-    of fixed size (`word_cells`); words that share a cell share its count.
+    All counts are exact. Those of up to `frequent` words and as many pairs are
+    worked out first and sent to every task, so n-grams that many documents have
+    are never shuffled. The others are dealt out by hash; each task counts those of
+    its range next to the documents that have them, and passes on one sum per
+    document. The size of `frequent` changes the amount of work, not the result.
 
     Returns doc_id, n_words and score (at most 0, higher for more usual text;
     null without words), one row per distinct doc_id: rows that repeat a doc_id
-    are scored together. Other columns are not read. An empty table gives an
-    empty result.
+    are scored together, and vouch for each other. Other columns are not read. An
+    empty table gives an empty result.
     """
-    cells = cell_counts(documents, (0,)).astype(np.float64)
-    total = float(cells.sum())
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids = batch["doc_id"]
-            for first, texts in buffers(batch["text"].to_pylist()):
-                codes, bounds = word_codes(texts)
-                found = []
-                for i in range(len(texts)):
-                    pairs, counts, gains, base = _document_grams(codes[bounds[i] : bounds[i + 1]], cells, total)
-                    steps = np.round((gains - LOWEST_GAIN) * GAIN_STEPS)
-                    # The text's own row carries the base score and, negative, its number of words.
-                    found.append(
-                        (
-                            np.full(len(pairs) + 1, first + i),
-                            np.append(counts, bounds[i] - bounds[i + 1]),
-                            np.append(pairs, np.uint64(first + i)),
-                            np.append(steps, np.round(base * GAIN_STEPS)),
-                            np.append(np.zeros(len(pairs), bool), bounds[i] == bounds[i + 1]),
-                        )
-                    )
-                owners, counts, pairs, steps, blank = map(np.concatenate, zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(owners)),
-                        pa.array(counts.astype(np.int32)),
-                        pa.array(pairs.view(np.int64)),
-                        pa.array(steps.astype(np.int32), mask=blank),
-                    ],
-                    ["doc_id", "own", "pair", "gain"],
-                )
-
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    exploded = documents.select("doc_id", "text").mapInArrow(
-        grams, f"doc_id {id_type}, own int, pair long, gain int"
+    kind, own, gain = F.col("kind"), F.col("own"), F.col("gain") / GAIN_STEPS
+    counted = F.when(kind.isin(PAIR, WORD), own).otherwise(0)
+    total = F.sum(counted).over(Window.partitionBy("key"))
+    seen = F.col("elsewhere") > 0
+    # Whole steps add up to the same sum in any order.
+    added = F.when(kind == TEXT, gain).when(
+        (kind == PAIR) & seen, own * (F.log("elsewhere") + gain + LOWEST_GAIN)
     )
-    elsewhere = F.sum("own").over(Window.partitionBy("pair")) - F.col("own")
-    gain = F.col("gain") / GAIN_STEPS
-    added = F.when(F.col("own") <= 0, gain).when(
-        F.col("elsewhere") > 0, F.col("own") * (F.log("elsewhere") + gain + LOWEST_GAIN)
+    by_word = (
+        _exploded(documents, *frequent_grams(documents, frequent))
+        .withColumn("elsewhere", total - own)
+        .where((kind == TEXT) | (kind == WORD) | seen)
+        .groupBy("doc_id", "word")
+        .agg(
+            F.sum(F.round(added * SUM_STEPS).cast("long")).alias("steps"),
+            F.sum(F.when(kind == TEXT, own)).alias("n_words"),
+            F.max(F.when(kind == WORD, F.col("elsewhere"))).alias("elsewhere"),
+            F.sum(F.when(kind == FIRST, own).otherwise(0)).alias("firsts"),
+            # Occurrences that don't follow a word as part of a known pair.
+            F.sum(F.when(kind == WORD, own).when(kind == SECOND, -own).otherwise(0)).alias("alone"),
+        )
     )
-    words = F.greatest(-F.col("own"), F.lit(0))
-    # Whole steps add up to the same sum in any order.
-    steps = F.round(added * SUM_STEPS).cast("long")
-    sums = (
-        exploded.withColumn("elsewhere", elsewhere)
-        .groupBy("doc_id")
-        .agg(F.sum(steps).alias("steps"), F.sum(words).alias("n_words"))
+    rare = F.col("alone") * F.log(F.greatest("elsewhere", F.lit(UNKNOWN_WORD))) - F.col("firsts") * F.log(
+        F.greatest("elsewhere", F.lit(1))
     )
-    return sums.select("doc_id", "n_words", (F.col("steps") / SUM_STEPS / F.col("n_words")).alias("score"))
+    steps = F.coalesce("steps", F.lit(0)) + F.when(F.col("word") != 0, F.round(rare * SUM_STEPS).cast("long")).otherwise(0)
+    sums = by_word.groupBy("doc_id").agg(F.sum(steps).alias("steps"), F.sum("n_words").alias("n_words"))
+    mean = F.when(F.col("n_words") > 0, F.col("steps") / SUM_STEPS / F.col("n_words"))
+    return sums.select("doc_id", "n_words", mean.alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditlens.llm.fingerprints import compare_versions, fingerprint, piece_codes
@@ -14,6 +15,8 @@ from creditlens.llm.licenses import PHRASES, rules, scan_licenses
 from creditlens.llm.mixing import mix_sources, repeat_by_mix
 from creditlens.llm.toxicity import score_toxicity, without_toxic
 
+LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+
 
 def _by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
@@ -133,20 +136,40 @@ def test_fingerprints_tell_many_short_texts_apart(spark):
     assert prints.distinct().count() == 300_000
 
 
-def test_scores_leave_the_document_itself_out(make_documents):
-    texts = {1: "a b c", 2: "a b d", 3: "x", 4: "", 5: None}
-    words = {i: (text or "").split() for i, text in texts.items()}
-    scored = _by_id(score_documents(make_documents(texts)))
+def _brute_force_scores(texts):
+    """Number of words and mean log score of each text, from counts over all the others."""
+    words = {i: (text or "").translate(LOWER).split() for i, text in texts.items()}
+    every, pairs_of_all = Counter(), Counter()
+    for own in words.values():
+        every.update(own)
+        pairs_of_all.update(zip(own, own[1:]))
     for i, own in words.items():
-        rest = [w for j, w in words.items() if j != i]
-        single, pairs = Counter(w for ws in rest for w in ws), Counter(p for ws in rest for p in zip(ws, ws[1:]))
-        total, score = sum(single.values()), 0.0
+        single, pairs = Counter(own), Counter(zip(own, own[1:]))
+        rest, score = max(sum(every.values()) - len(own), 1), 0.0
         for at, word in enumerate(own):
-            alone = max(single[word], 0.5) / total
-            pair = (own[at - 1], word) if at else None
-            score += math.log(pairs[pair] / single[pair[0]] if pair and pairs[pair] else alone * (0.4 if at else 1))
-        assert scored[i]["n_words"] == len(own)
-        assert (scored[i]["score"] is None) if not own else abs(scored[i]["score"] - score / len(own)) < 0.02
+            pair = (own[at - 1], word)
+            if at and pairs_of_all[pair] > pairs[pair]:
+                score += math.log((pairs_of_all[pair] - pairs[pair]) / (every[pair[0]] - single[pair[0]]))
+            else:
+                score += math.log(max(every[word] - single[word], 0.5) / rest * (0.4 if at else 1))
+        yield i, len(own), score / len(own) if own else None
+
+
+@pytest.mark.parametrize("frequent", [0, 7, 1 << 19])
+def test_scores_leave_the_document_itself_out(make_documents, odd_texts, frequent):
+    """The result is the same however many words and pairs are counted beforehand."""
+    texts = odd_texts | {21: "a b c", 22: "a b d", 23: "x", 24: "b c a b c", 25: "the cat0 sat on a b"}
+    scored = _by_id(score_documents(make_documents(texts), frequent))
+    assert len(scored) == len(texts)
+    for i, n_words, score in _brute_force_scores(texts):
+        assert scored[i]["n_words"] == n_words
+        assert scored[i]["score"] is None if score is None else abs(scored[i]["score"] - score) < 0.02
+
+
+def test_scores_of_empty_and_repeated_rows(make_documents):
+    documents = make_documents([(1, "a b"), (1, "a b"), (None, "a c"), (None, None)])
+    assert {i: r["n_words"] for i, r in _by_id(score_documents(documents)).items()} == {1: 4, None: 2}
+    assert score_documents(documents.where("doc_id < 0")).collect() == []
 
 
 def test_toxicity_learns_from_labels(spark, make_documents, odd_texts):
