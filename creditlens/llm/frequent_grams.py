@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
@@ -15,30 +15,44 @@ from creditlens.llm.shared_tables import keep
 from creditlens.llm.words import buffers, gram_codes, slices, word_codes
 
 # A table holds at most so many entries of 16 bytes, small enough to send to every task.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 20
 # Codes that are gathered before they are merged into a summary.
 PENDING = 1 << 20
 _COUNTS = "length int, code long, count long"
 
 
 class GramTable:
-    """Codes in ascending order, each with its count in the corpus."""
+    """Counts of n-grams, looked up by the low bits of their codes.
+
+    Of codes that share their low bits, the one with the greatest count stays in
+    the table; the others are left to the exact way for n-grams outside it.
+    """
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        order = np.argsort(codes)
-        self.codes, self.counts = codes[order], counts[order]
+        order = np.argsort(counts, kind="stable")
+        slots = 2 << max(0, len(codes) - 1).bit_length()
+        self.low_bits = np.uint64(slots - 1)
+        at = np.full(slots, -1)
+        at[codes[order] & self.low_bits] = order
+        kept = at[at >= 0]
+        self.codes, self.counts = codes[kept], counts[kept]
+
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """Code and count of each slot; an empty one has count 0."""
+        codes, counts = np.zeros(int(self.low_bits) + 1, np.uint64), np.zeros(int(self.low_bits) + 1, np.int64)
+        codes[self.codes & self.low_bits] = self.codes
+        counts[self.codes & self.low_bits] = self.counts
+        return codes, counts
 
-    def places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each code would be in the table, and whether it is there."""
-        if not len(self.codes):
-            return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
-        places = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return places, self.codes[places] == codes
+    def reader(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that gives the count of each code, 0 if it isn't in the table."""
+        held, counts = self.slots()
 
-    def find(self, codes: np.ndarray) -> np.ndarray:
-        """Count of each code, 0 if it isn't in the table."""
-        places, found = self.places(codes)
-        return np.where(found, self.counts[places], 0) if len(self.codes) else np.zeros(len(codes), np.int64)
+        def find(codes: np.ndarray) -> np.ndarray:
+            at = codes & self.low_bits
+            return np.where(held[at] == codes, counts[at], 0)
+
+        return find
 
 
 class Summary:
@@ -112,9 +126,14 @@ def _candidates(texts: DataFrame, limit: int) -> list[GramTable]:
         if room[row["length"]] >= 0:
             lowest[row["length"]] = row["level"]
     chosen = [(F.col("length") == length) & (F.col("level") >= least) for length, least in lowest.items()]
-    found = sums.where(reduce(or_, chosen, F.lit(False))).select("length", "code").toArrow()
-    lengths, codes = found["length"].to_numpy(), found["code"].to_numpy().view(np.uint64)
-    return [GramTable(codes[lengths == n], np.zeros((lengths == n).sum(), np.int64)) for n in (1, 2)]
+    found = sums.where(reduce(or_, chosen, F.lit(False))).select("length", "code", "count").toArrow()
+    return _tables(found)
+
+
+def _tables(counted: pa.Table) -> list[GramTable]:
+    """The tables of single words and of pairs."""
+    lengths, codes, counts = (counted[name].to_numpy() for name in ("length", "code", "count"))
+    return [GramTable(codes[lengths == n].view(np.uint64), counts[lengths == n]) for n in (1, 2)]
 
 
 def frequent_grams(documents: DataFrame, limit: int = FREQUENT) -> tuple[GramTable, GramTable, int]:
@@ -128,17 +147,17 @@ def frequent_grams(documents: DataFrame, limit: int = FREQUENT) -> tuple[GramTab
     tables = _candidates(texts, limit) if limit else [GramTable(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n_words = [np.zeros(len(table.codes), np.int64) for table in tables], 0
+        held, n_words = [table.slots()[0] for table in tables], 0
+        sums = [np.zeros(len(codes), np.int64) for codes in held]
         for grams in _grams(batches):
             n_words += len(grams[0])
-            for table, sums, codes in zip(tables, counts, grams, strict=True):
-                places, found = table.places(codes)
-                np.add.at(sums, places[found], 1)
+            for table, slots, times, codes in zip(tables, held, sums, grams, strict=True):
+                at = codes & table.low_bits
+                np.add.at(times, at[slots[at] == codes], 1)
         yield _count_rows(0, np.zeros(1, np.uint64), np.array([n_words]))
-        for length, (table, sums) in enumerate(zip(tables, counts, strict=True), 1):
-            yield _count_rows(length, table.codes[sums > 0], sums[sums > 0])
+        for length, (slots, times) in enumerate(zip(held, sums, strict=True), 1):
+            yield _count_rows(length, slots[times > 0], times[times > 0])
 
-    sums = texts.mapInArrow(count, _COUNTS).groupBy("length", "code").agg(F.sum("count").alias("count")).toArrow()
-    lengths, codes, counts = (sums[name].to_numpy() for name in ("length", "code", "count"))
-    words, pairs = (GramTable(codes[lengths == n].view(np.uint64), counts[lengths == n]) for n in (1, 2))
-    return words, pairs, int(counts[lengths == 0].sum())
+    counted = texts.mapInArrow(count, _COUNTS).groupBy("length", "code").agg(F.sum("count").alias("count")).toArrow()
+    words, pairs = _tables(counted)
+    return words, pairs, int(counted["count"].to_numpy()[counted["length"].to_numpy() == 0].sum())

@@ -22,9 +22,12 @@ GAIN_STEPS = 64
 LOWEST_GAIN = -64
 SUM_STEPS = 1024
 
-# What a row stands for: a text's own score, a pair, a rare word, or a rare word
-# that is the first or the second one of a pair.
-TEXT, PAIR, WORD, FIRST, SECOND = range(5)
+# What a row stands for: a text's own score, a rare word, or a pair: of frequent
+# words, with a rare first word, or with a rare second one. If both are rare, one
+# more row of the pair names the second.
+TEXT, WORD, PAIR, FIRST, SECOND, SECOND_TOO = range(6)
+# 56 bits tell n-grams apart, and a byte less is shuffled.
+KEY_BITS = np.uint64((1 << 64) - (1 << 8))
 
 
 def _document_rows(
@@ -51,14 +54,17 @@ def _document_rows(
     seen = settled & (totals > counts)
     score = alone[:1].sum() + backed_off.sum() + (counts[seen] * (np.log((totals - counts)[seen]) + gains[seen])).sum()
 
-    rows = [(PAIR, grams[~settled], counts[~settled], gains[~settled], None)]
+    both, usual = rare_first & rare_second, ~(settled | rare_first | rare_second)
+    rows = [(PAIR, grams[usual], counts[usual], gains[usual], None)]
     rare = ~known[place]
     if rare.any():
         rows += [
-            (WORD, words[rare], own[rare], None, words[rare]),
-            (FIRST, grams[rare_first], counts[rare_first], None, codes[at[rare_first]]),
-            (SECOND, grams[rare_second], counts[rare_second], None, codes[at[rare_second] + 1]),
+            (WORD, words[rare], own[rare], None, None),
+            (FIRST, grams[rare_first], counts[rare_first], gains[rare_first], codes[at[rare_first]]),
+            (SECOND_TOO, grams[both], counts[both], None, codes[at[both] + 1]),
         ]
+        second = rare_second & ~rare_first
+        rows.append((SECOND, grams[second], counts[second], gains[second], codes[at[second] + 1]))
     return float(score), rows
 
 
@@ -66,12 +72,13 @@ def _exploded(documents: DataFrame, words: GramTable, pairs: GramTable, total: i
     """One row per text, and one per n-gram of a text that isn't frequent in the corpus."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find_word, find_pair = words.reader(), pairs.reader()
         for batch in slices(batches):
             spread = batch["spread"].to_numpy().view(np.uint64)
             for first, texts in buffers(batch["text"].to_pylist()):
                 codes, bounds = word_codes(texts)
                 grams = gram_codes(codes, (0, 1))
-                word_totals, pair_totals = words.find(codes), pairs.find(grams)
+                word_totals, pair_totals = find_word(codes), find_pair(grams)
                 owners, kinds, keys, own, gains, rare = [], [], [], [], [], []
                 for i in range(len(texts)):
                     start, end = bounds[i], bounds[i + 1]
@@ -94,9 +101,9 @@ def _exploded(documents: DataFrame, words: GramTable, pairs: GramTable, total: i
                         batch["doc_id"].take(pa.array(np.concatenate(owners))),
                         pa.array(kinds),
                         pa.array(np.concatenate(own).astype(np.int32)),
-                        pa.array(np.concatenate(keys).view(np.int64)),
+                        pa.array((np.concatenate(keys) & KEY_BITS).view(np.int64)),
                         pa.array(steps.astype(np.int64)),
-                        pa.array(np.concatenate(rare).view(np.int64)),
+                        pa.array((np.concatenate(rare) & KEY_BITS).view(np.int64)),
                     ],
                     ["doc_id", "kind", "own", "key", "gain", "word"],
                 )
@@ -128,25 +135,25 @@ def score_documents(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame
     empty table gives an empty result.
     """
     kind, own, gain = F.col("kind"), F.col("own"), F.col("gain") / GAIN_STEPS
-    counted = F.when(kind.isin(PAIR, WORD), own).otherwise(0)
+    counted = F.when(kind.isin(TEXT, SECOND_TOO), 0).otherwise(own)
     total = F.sum(counted).over(Window.partitionBy("key"))
     seen = F.col("elsewhere") > 0
     # Whole steps add up to the same sum in any order.
     added = F.when(kind == TEXT, gain).when(
-        (kind == PAIR) & seen, own * (F.log("elsewhere") + gain + LOWEST_GAIN)
+        kind.isin(PAIR, FIRST, SECOND), own * (F.log("elsewhere") + gain + LOWEST_GAIN)
     )
     by_word = (
         _exploded(documents, *frequent_grams(documents, frequent))
         .withColumn("elsewhere", total - own)
         .where((kind == TEXT) | (kind == WORD) | seen)
-        .groupBy("doc_id", "word")
+        .groupBy("doc_id", F.when(kind == WORD, F.col("key")).otherwise(F.col("word")).alias("word"))
         .agg(
             F.sum(F.round(added * SUM_STEPS).cast("long")).alias("steps"),
             F.sum(F.when(kind == TEXT, own)).alias("n_words"),
             F.max(F.when(kind == WORD, F.col("elsewhere"))).alias("elsewhere"),
             F.sum(F.when(kind == FIRST, own).otherwise(0)).alias("firsts"),
             # Occurrences that don't follow a word as part of a known pair.
-            F.sum(F.when(kind == WORD, own).when(kind == SECOND, -own).otherwise(0)).alias("alone"),
+            F.sum(F.when(kind == WORD, own).when(kind.isin(SECOND, SECOND_TOO), -own).otherwise(0)).alias("alone"),
         )
     )
     rare = F.col("alone") * F.log(F.greatest("elsewhere", F.lit(UNKNOWN_WORD))) - F.col("firsts") * F.log(
