@@ -83,6 +83,26 @@ def running_totals(
     )
 
 
+def boundary_runs(bounds: Column, n_bounds: int) -> Column:
+    """An ascending array cut into about as many runs as each run has entries.
+
+    Null without entries.
+    """
+    length = F.lit(math.isqrt(max(1, n_bounds)))
+    starts = F.when(F.size(bounds) > 0, F.sequence(F.lit(1), F.size(bounds), length))
+    return F.transform(starts, lambda start: F.slice(bounds, start, length))
+
+
+def boundaries_below(runs: Column, first_of_runs: Column, value: Column) -> Column:
+    """How many entries of :func:`boundary_runs` are less than ``value``.
+
+    Only the first entry of each run and the entries of one run are compared.
+    """
+    run = F.size(F.filter(first_of_runs, lambda x: x < value))
+    inside = F.size(F.filter(F.element_at(runs, run), lambda x: x < value))
+    return F.when(run > 0, (run - 1) * F.size(runs[0]) + inside).otherwise(run)
+
+
 def quantile_bucket(
     df: DataFrame,
     partition_cols: Sequence[str],
@@ -107,18 +127,21 @@ def quantile_bucket(
         values = [v for v in (row["__bounds"] or []) if v is not None]
         if not values:
             return df.withColumn(bucket_col, F.lit(0))
-        literal = F.array(*[F.lit(float(v)) for v in values])
-        value = F.col(value_col)
-        return df.withColumn(bucket_col, F.size(F.filter(literal, lambda x: x < value)))
-    bounds = df.groupBy(*parts).agg(quantiles)
+        length = math.isqrt(len(values))
+        runs = [[float(v) for v in values[i : i + length]] for i in range(0, len(values), length)]
+        bucket = boundaries_below(F.lit(runs), F.lit([run[0] for run in runs]), F.col(value_col))
+        return df.withColumn(bucket_col, bucket)
+    bounds = (
+        df.groupBy(*parts)
+        .agg(quantiles)
+        .select(*parts, boundary_runs(F.col("__bounds"), n_buckets - 1).alias("__runs"))
+        .withColumn("__firsts", F.transform("__runs", lambda run: run[0]))
+    )
     b = bounds.alias("__b")
     d = df.alias("__d")
-    value = F.col(f"__d.{value_col}")
+    bucket = boundaries_below(F.col("__b.__runs"), F.col("__b.__firsts"), F.col(f"__d.{value_col}"))
     joined = d.join(b, _join_keys(d, b, parts), "inner")
-    return joined.select(
-        "__d.*",
-        F.size(F.filter(F.col("__b.__bounds"), lambda x: x < value)).alias(bucket_col),
-    )
+    return joined.select("__d.*", bucket.alias(bucket_col))
 
 
 def hash_order(hash_col: Column) -> Column:

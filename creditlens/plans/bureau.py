@@ -224,17 +224,14 @@ def top_bureau_applicants(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     b = load_bureau(spark, data_dir)
     total = b.count()
     counts = b.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_loans"))
-    top = counts.orderBy(F.desc("n_loans"), F.asc(KEY)).limit(k)
-    app_ids = load_application(spark, data_dir).select(KEY).withColumn("in_application", F.lit(True))
-    tagged = top.join(app_ids, KEY, "left")
-    # At most k rows: the unpartitioned window numbers a tiny table.
-    w = Window.orderBy(F.desc("n_loans"), F.asc(KEY))
-    return tagged.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        KEY,
-        F.col("n_loans").cast("long"),
-        (F.col("n_loans") / F.lit(float(total))).alias("share"),
-        F.coalesce(F.col("in_application"), F.lit(False)).alias("in_application"),
+    # At most k rows; their ids are then looked up by a filter that reaches the scan.
+    top = counts.orderBy(F.desc("n_loans"), F.asc(KEY)).limit(k).collect()
+    among_top = F.col(KEY).isin([r[KEY] for r in top])
+    known = {r[KEY] for r in load_application(spark, data_dir).where(among_top).select(KEY).distinct().collect()}
+    rows = [(rank, r[KEY], r["n_loans"], r["n_loans"] / total, r[KEY] in known) for rank, r in enumerate(top, 1)]
+    key_type = b.schema[KEY].dataType.simpleString()
+    return spark.createDataFrame(
+        rows, f"rank int, {KEY} {key_type}, n_loans bigint, share double, in_application boolean"
     )
 
 

@@ -102,3 +102,27 @@ def test_score_bins_compare_with_the_edges(spark):
     wanted = {0.0: 0, 0.29999999999: 2, 0.3: 3, 0.7: 7, 0.95: 9, 1.0: 9}
     rows = spark.createDataFrame([(s,) for s in wanted], "s double").select("s", score_bin(F.col("s")).alias("bin"))
     assert {r["s"]: r["bin"] for r in rows.collect()} == wanted
+
+
+@pytest.mark.parametrize("parts", [[], ["g"]])
+@pytest.mark.parametrize("n_buckets", [1, 2, 3, 10, 50])
+def test_quantile_buckets_count_boundaries_below(spark, parts, n_buckets):
+    """Buckets found run by run equal those of a comparison with every boundary."""
+    from creditlens.operators.prefix import quantile_bucket
+
+    rnd = random.Random(n_buckets)
+    # Made-up values with many ties, a group of one value, and a group without any.
+    rows = [(g, float(rnd.choice([rnd.randint(0, 5), rnd.randint(0, 500)]))) for g in "ab" for _ in range(300)]
+    rows += [("c", 7.0), ("d", None), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = {}
+    if probs:
+        quantiles = F.percentile_approx("v", probs, 10_000).alias("bounds")
+        bounds = {r["g"] if parts else None: r["bounds"] for r in df.groupBy(*parts).agg(quantiles).collect()}
+    for r in quantile_bucket(df, parts, "v", n_buckets, "bucket").collect():
+        own = bounds.get(r["g"] if parts else None) if probs else []
+        if r["v"] is not None:
+            assert r["bucket"] == sum(x < r["v"] for x in own)
+        elif own:
+            assert r["bucket"] == 0
