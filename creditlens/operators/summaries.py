@@ -113,13 +113,6 @@ def collect_vocabulary(vocabulary: DataFrame) -> list[tuple[str, str, str, str]]
     return [(r["column_name"], r["category"], r["feature_name"], lab) for r, lab in zip(rows, labels)]
 
 
-def share_exprs(vocab: Sequence[tuple[str, str, str, str]]) -> list[Column]:
-    """Share of a group's rows holding each vocabulary value (nulls in the denominator)."""
-    return [
-        F.avg(F.col(c).eqNullSafe(F.lit(v)).cast("int")).alias(label) for c, v, _feature, label in vocab
-    ]
-
-
 def loan_count_exprs(id_col: str, type_col: str) -> list[Column]:
     return [
         F.count(F.col(id_col)).alias("BUREAU_LOAN_COUNT"),

@@ -9,6 +9,7 @@ when the training matrix is packed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,15 +62,31 @@ def learn_vocabulary(bureau: DataFrame) -> list[tuple[str, str, str, str]]:
     return summ.collect_vocabulary(vocab)
 
 
-def bureau_feature_aggregate(bureau: DataFrame, vocabulary) -> DataFrame:
-    """Every past-loan feature per applicant from a single grouped aggregate."""
+def bureau_feature_aggregate(bureau: DataFrame, vocabulary, loan_types: Sequence[str]) -> DataFrame:
+    """Every past-loan feature per applicant from a single grouped aggregate.
+
+    ``loan_types`` are all values of CREDIT_TYPE.  Each is counted by itself, so the number
+    of different ones needs no distinct aggregate, which would hold a wide row per
+    applicant and type.
+    """
     numeric = summ.numeric_columns(bureau, [KEY, LOAN_ID])
-    agg = summ.keyed(bureau, KEY).groupBy(KEY).agg(
+    count_of = {(column, value): f"__n{i}" for i, (column, value, _name, _label) in enumerate(vocabulary)}
+    for value in loan_types:
+        count_of.setdefault(("CREDIT_TYPE", value), f"__n{len(count_of)}")
+    counts = summ.keyed(bureau, KEY).groupBy(KEY).agg(
         *summ.mean_exprs(numeric, PREFIX),
-        *summ.share_exprs(vocabulary),
-        *summ.loan_count_exprs(LOAN_ID, "CREDIT_TYPE"),
+        *[F.count(F.when(F.col(column) == F.lit(value), 1)).alias(n) for (column, value), n in count_of.items()],
+        F.count(F.lit(1)).alias("__rows"),
+        F.count(LOAN_ID).alias("BUREAU_LOAN_COUNT"),
         *summ.total_exprs(),
     )
+    held = [(F.col(count_of["CREDIT_TYPE", value]) > 0).cast("long") for value in loan_types]
+    agg = counts.select(
+        KEY, *[f"{PREFIX}{c}" for c in numeric],
+        *[(F.col(count_of[column, value]) / F.col("__rows")).alias(label) for column, value, _name, label in vocabulary],
+        "BUREAU_LOAN_COUNT", sum(held, F.lit(0).cast("long")).alias("BUREAU_LOAN_TYPES"),
+        "TOTAL_CREDIT_SUM", "TOTAL_CREDIT_SUM_DEBT", "TOTAL_CUSTOMER_OVERDUE",
+    )
     ratios = {
         "DEBT_CREDIT_RATIO": summ.debt_credit_ratio(F.col("TOTAL_CREDIT_SUM_DEBT"), F.col("TOTAL_CREDIT_SUM")),
         "OVERDUE_DEBT_RATIO": summ.overdue_debt_ratio(F.col("TOTAL_CUSTOMER_OVERDUE"), F.col("TOTAL_CREDIT_SUM_DEBT")),
@@ -79,11 +96,12 @@ def bureau_feature_aggregate(bureau: DataFrame, vocabulary) -> DataFrame:
 
 def build_feature_table(application: DataFrame, bureau: DataFrame, spec: FeatureSpec | None = None) -> tuple[DataFrame, FeatureSpec]:
     """Feature table and its spec; pass a stored spec to rebuild the same columns."""
-    vocabulary = list(spec.vocabulary) if spec else learn_vocabulary(bureau)
+    present = learn_vocabulary(bureau)
+    vocabulary = list(spec.vocabulary) if spec else present
     app = application_features(application)
     text = [f.name for f in app.schema.fields if isinstance(f.dataType, T.StringType)]
     app = app.drop(*text)
-    summary = bureau_feature_aggregate(bureau, vocabulary)
+    summary = bureau_feature_aggregate(bureau, vocabulary, [value for column, value, *_ in present if column == "CREDIT_TYPE"])
     table = app.join(summary, KEY, "left")
     bool_cols = [f.name for f in table.schema.fields if isinstance(f.dataType, T.BooleanType)]
     num_cols = [f.name for f in table.schema.fields if f.name not in bool_cols]

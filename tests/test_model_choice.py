@@ -13,7 +13,7 @@ from creditlens.operators import boosting as bt
 from creditlens.plans import model_choice as choice
 from creditlens.plans import training as tr
 from creditlens.plans.delivery import delivered_rows, parsed_application_lines
-from creditlens.plans.features import build_feature_table
+from creditlens.plans.features import build_feature_table, bureau_feature_aggregate
 from creditlens.sources import store
 from creditlens.sources.tables import APPLICATION_SCHEMA, BUREAU_SCHEMA, load_application, load_application_lines, load_bureau
 from creditlens.streaming.jobs import run_score_new_applications
@@ -60,6 +60,22 @@ def test_feature_table_values(spark):
     assert {name: (one[name], two[name]) for name in wanted} == wanted
 
 
+def test_past_loans_are_grouped_once(spark):
+    """Loans made up for the test; one has a type that the vocabulary lacks."""
+    loans = [(1, 7, "Car", "Active"), (1, 8, "Boat", "Active"), (1, 9, None, "Closed"), (2, 10, "Car", None)]
+    given = spark.createDataFrame(loans, "SK_ID_CURR long, SK_ID_BUREAU long, CREDIT_TYPE string, CREDIT_ACTIVE string")
+    bureau = given.select(*[
+        F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in BUREAU_SCHEMA
+    ])
+    known = [("CREDIT_TYPE", "Car", "Car", "car"), ("CREDIT_ACTIVE", "Active", "Active", "active")]
+    table = bureau_feature_aggregate(bureau, known, ["Boat", "Car"])
+    found = {r["SK_ID_CURR"]: (r["BUREAU_LOAN_COUNT"], r["BUREAU_LOAN_TYPES"], r["car"], r["active"]) for r in table.collect()}
+    assert found == {1: (3, 2, 1 / 3, 2 / 3), 2: (1, 1, 1.0, 0.0)}
+    # A distinct aggregate would shuffle a wide row per applicant and loan type first.
+    plan = table._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate(") == 2
+
+
 def _auc(rows) -> float:
     pairs = [(p, n) for y, p in rows if y for z, n in rows if not z]
     return sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in pairs) / len(pairs)
