@@ -9,6 +9,7 @@ when the training matrix is packed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 LOAN_ID = "SK_ID_BUREAU"
 PREFIX = "BUREAU_"
+# Rows that one task groups or joins by applicant; it holds wide rows in memory meanwhile.
+ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,23 @@ def learn_vocabulary(bureau: DataFrame) -> list[tuple[str, str, str, str]]:
     return summ.collect_vocabulary(vocab)
 
 
+def dealt_by_applicant(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in as many tasks, by applicant, as keep the memory of each one bounded.
+
+    What is grouped by or joined to them on the applicant uses the same tasks.  Tables that
+    fill no more tasks than a shuffle has anyway stay as they are.
+    """
+    tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(tasks, KEY)
+
+
+def with_split(table: DataFrame, application: DataFrame, assignment: DataFrame) -> DataFrame:
+    """The feature table of ``application`` with each row's split."""
+    return table.join(dealt_by_applicant(assignment.select(KEY, "split"), application.count()), KEY, "inner")
+
+
 def bureau_feature_aggregate(bureau: DataFrame, vocabulary, loan_types: Sequence[str]) -> DataFrame:
     """Every past-loan feature per applicant from a single grouped aggregate.
 
@@ -73,7 +93,7 @@ def bureau_feature_aggregate(bureau: DataFrame, vocabulary, loan_types: Sequence
     count_of = {(column, value): f"__n{i}" for i, (column, value, _name, _label) in enumerate(vocabulary)}
     for value in loan_types:
         count_of.setdefault(("CREDIT_TYPE", value), f"__n{len(count_of)}")
-    counts = summ.keyed(bureau, KEY).groupBy(KEY).agg(
+    counts = dealt_by_applicant(summ.keyed(bureau, KEY), bureau.count()).groupBy(KEY).agg(
         *summ.mean_exprs(numeric, PREFIX),
         *[F.count(F.when(F.col(column) == F.lit(value), 1)).alias(n) for (column, value), n in count_of.items()],
         F.count(F.lit(1)).alias("__rows"),

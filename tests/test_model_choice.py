@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from creditlens.operators import boosting as bt
+from creditlens.plans import features as feature_plans
 from creditlens.plans import model_choice as choice
 from creditlens.plans import training as tr
 from creditlens.plans.delivery import delivered_rows, parsed_application_lines
@@ -76,6 +77,26 @@ def test_past_loans_are_grouped_once(spark):
     assert plan.count("HashAggregate(") == 2
 
 
+def test_large_tables_are_grouped_and_joined_in_tasks_of_bounded_size(spark, data_dir, monkeypatch):
+    application, bureau = load_application(spark, data_dir), load_bureau(spark, data_dir)
+
+    def feature_rows():
+        table, _ = build_feature_table(application, bureau)
+        split = application.select("SK_ID_CURR", F.lit("train").alias("split"))
+        return feature_plans.with_split(table, application, split)
+
+    usual = {r["SK_ID_CURR"]: r for r in feature_rows().collect()}
+    monkeypatch.setattr(feature_plans, "ROWS_PER_TASK", 20)
+    many = feature_rows()
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    for rows in (application, bureau):
+        assert f", {math.ceil(rows.count() / 20)}), REPARTITION_BY_NUM" in plan
+    found = {r["SK_ID_CURR"]: r for r in many.collect()}
+    assert found.keys() == usual.keys()
+    for key, row in found.items():
+        assert list(row)[:-1] == pytest.approx(list(usual[key])[:-1]) and row["split"] == "train"
+
+
 def _auc(rows) -> float:
     pairs = [(p, n) for y, p in rows if y for z, n in rows if not z]
     return sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in pairs) / len(pairs)
