@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from creditlens.operators.drift import approx_population_stability, category_population_stability
 from creditlens.plans.delivery import parsed_application_lines
-from creditlens.plans.features import KEY, LABEL, build_feature_table
+from creditlens.plans.features import KEY, LABEL, build_feature_table, with_split
 from creditlens.plans.splits import split_assignment
 from creditlens.sources import store
 from creditlens.sources.tables import APPLICATION_COLUMNS, load_application, load_application_lines, load_bureau
@@ -29,10 +29,10 @@ APPLICATION_GROUP = "application"
 DELIVERY_DATE_PATTERN = r"_(\d{4}-\d{2}-\d{2})_"
 
 
-def feature_drift(table: DataFrame, assignment: DataFrame, rows_root: str, n_bins: int = 10) -> DataFrame:
-    """Stability index of every feature of ``table`` in valid and test against train.
+def feature_drift(rows: DataFrame, rows_root: str, n_bins: int = 10) -> DataFrame:
+    """Stability index of every feature of ``rows`` in valid and test against train.
 
-    ``assignment`` holds SK_ID_CURR and split; the key and the label are not
+    ``rows`` are the feature table with a split; the key and the label are not
     features.  Bin edges are approximate training deciles (rank error at most
     1/10,000 of the training rows), so the job costs one aggregate for the
     edges and one map-side-combined count of (feature, split, bin); no
@@ -40,10 +40,9 @@ def feature_drift(table: DataFrame, assignment: DataFrame, rows_root: str, n_bin
     split are written once as a snapshot below ``rows_root`` and read by both
     passes, so the feature table is built once.
     """
-    features = [c for c in table.columns if c not in (KEY, LABEL)]
-    path = store.write_snapshot(table.join(assignment.select(KEY, "split"), KEY, "inner"), rows_root)
-    rows = table.sparkSession.read.parquet(path)
-    drift = approx_population_stability(rows, features, "split", base="train", n_bins=n_bins)
+    features = [c for c in rows.columns if c not in (KEY, LABEL, "split")]
+    stored = rows.sparkSession.read.parquet(store.write_snapshot(rows, rows_root))
+    drift = approx_population_stability(stored, features, "split", base="train", n_bins=n_bins)
     return drift.select(
         F.col("column").alias("feature"), "split", F.col("n_base").alias("n_train"),
         "n_rows", "n_bins_compared", "psi", "drift",
@@ -56,7 +55,7 @@ def feature_drift_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     application = load_application(spark, data_dir)
     table, _ = build_feature_table(application, load_bureau(spark, data_dir))
     rows_root = store.table_root(spark, "feature_drift", store.source_key(data_dir), "feature_rows")
-    return feature_drift(table, split_assignment(application), rows_root)
+    return feature_drift(with_split(table, application, split_assignment(application)), rows_root)
 
 
 def numeric_application_columns() -> list[str]:
