@@ -24,15 +24,17 @@ SHARD_TOKENS = 2_000_000
 # Terms of a seed document that are looked up.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
-# Words that a worker remembers; fewer than elsewhere leave room for the index.
-CACHED_WORDS = 250_000
+# Words that a worker remembers while it encodes; it forgets them before it builds an index.
+CACHED_WORDS = 1_000_000
 
 
 def _term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct ids of a document and how often each occurs."""
     ordered = np.sort(ids.astype(np.uint32))  # wider integers sort faster
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    return ordered[starts], np.diff(starts, append=len(ordered))
+    ends = np.append(np.flatnonzero(ordered[1:] != ordered[:-1]), len(ordered) - 1)
+    times = ends + 1
+    times[1:] -= times[:-1].copy()
+    return ordered[ends], times
 
 
 class Bm25Shard:

@@ -9,10 +9,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from creditlens.llm.chat import rotate_perspectives
-from creditlens.llm.packing import pack_documents
+from creditlens.llm.packing import CACHED_WORDS, pack_documents
 from creditlens.llm.shared_tables import new_folder
 from creditlens.llm.token_files import TokenFile, read_checksums, write_token_files
-from creditlens.llm.tokens import default_tokenizer
+from creditlens.llm.tokens import TextEncoder, default_tokenizer
 
 
 def _crc(ids) -> int:
@@ -109,3 +109,16 @@ def test_rows_stay_short_where_turn_numbers_repeat_or_lack(spark):
     said = [r["dialogue"][s["start"] :][: s["length"]].removesuffix("<|im_end|>") for r in rows for s in r["trained"]]
     assert sorted(said) == sorted(text for *_, text in turns)
     assert [text[5] for text in said[95:]] == ["0"] * 20 + ["1"] * 20 + ["2"] * 20
+
+
+def test_words_met_again_are_encoded_once_while_packing(monkeypatch):
+    # 300,000 made-up words, each met twice.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(letters[n // 26**place % 26] for place in range(4)) for n in range(300_000)]
+    texts = [" " + " ".join(words[start : start + 1_000]) for start in range(0, len(words), 1_000)]
+    text_encoder = TextEncoder(default_tokenizer(), CACHED_WORDS)
+    encoded, encode_words = [], text_encoder._encode_words
+    monkeypatch.setattr(text_encoder, "_encode_words", lambda new: encoded.append(len(new)) or encode_words(new))
+    first, second = ([ids for i in range(0, 300, 100) for ids in text_encoder.encode(texts[i : i + 100])] for _ in range(2))
+    assert first == second
+    assert sum(encoded) == len(words)
